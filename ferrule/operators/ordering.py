@@ -46,11 +46,14 @@ def sort_with_position(df: DataFrame, order: Sequence[ColumnLike], group: Sequen
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    stats = stats.select(*group_cols, "_pid", "_offset", "_first")
+    renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)]
+    stats = stats.select(*renamed, F.col("_pid").alias("_spid"), "_offset", "_first")
     if not group_cols:
         # one row per partition: a proven small side
         stats = F.broadcast(stats)
-    joined = tagged.join(stats, on=[*group_cols, "_pid"], how="inner") if group_cols else \
-        tagged.join(stats, on="_pid", how="inner")
+    # null group keys form a group of their own, so the keys are matched null-safely
+    cond = [tagged["_pid"] == stats["_spid"]] + [
+        tagged[g].eqNullSafe(stats[f"_g{i}"]) for i, g in enumerate(group_cols)]
+    joined = tagged.join(stats, on=cond, how="inner").drop("_spid", *[f"_g{i}" for i in range(len(group_cols))])
     return (joined.withColumn(pos, F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1)
             .drop("_pid", "_mid", "_offset", "_first", "_cnt"))

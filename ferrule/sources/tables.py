@@ -32,3 +32,16 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     if "://" not in path and os.path.isfile(local):
         return reader.option("pathGlobFilter", f"{name}.parquet").load(base_dir)
     return reader.load(path)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write a result once as Parquet under the checkpoint folder and read it back.
+
+    Used when one result feeds several sinks: the work runs once, and the written copy
+    survives the loss of the executors that computed it.
+    """
+    from ferrule.session import scratch_path
+
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
