@@ -68,3 +68,26 @@ CUP_MOST_MATCHES_SQL = f"""
 SELECT {', '.join(EDITION_COLUMNS)} FROM cup_editions
 WHERE matches_played IN (SELECT max(matches_played) FROM cup_editions)
 """
+
+
+# Columns of the edition file as text: goal counts may hold the marker NULL.
+EDITION_TEXT_SCHEMA = ("year int, country string, winner string, runners_up string, third string, "
+                       "fourth string, goals_scored string, qualified_teams int, matches_played int, "
+                       "attendance string")
+
+
+def cup_editions_from_text(spark: SparkSession, path: str, null_marker: str = "NULL") -> DataFrame:
+    """Read edition records from CSV text with a header and a declared schema.
+
+    Rows whose goal count is the ``NULL`` marker (or absent) are dropped, goal counts are
+    typed, and ``attendance_n`` is the attendance numeral without its thousands dots.
+    """
+    from ferrule.functions.numbers import digits_only
+    from ferrule.operators.relational import drop_sentinel
+    from ferrule.sources.csv import read_csv_typed
+
+    raw = read_csv_typed(spark, path, EDITION_TEXT_SCHEMA, header=True)
+    kept = drop_sentinel(raw, "goals_scored", null_marker).filter(F.col("goals_scored").isNotNull())
+    return kept.select("year", "country", "winner", F.col("goals_scored").try_cast("int").alias("goals_scored"),
+                       "matches_played", "attendance",
+                       digits_only("attendance").try_cast("bigint").alias("attendance_n"))

@@ -253,3 +253,35 @@ def station_bfs_paths(spark: SparkSession, base_dir: str, start: str = CENTRAL_H
     out = G.shortest_paths_to_targets(kept, _named_vertices(spark, g, [start]), targets,
                                       max_length=max_length, edge_id="edge_id")
     return out.select("path", F.col("edge_ids").alias("trip_ids"), "length")
+
+
+# The station graph's vertex columns as written.
+VERTEX_COLUMNS = ["id", "station_id", "lat", "long", "dockcount", "landmark", "installation"]
+VERTEX_SCHEMA = ("id string, station_id bigint, lat double, long double, dockcount int, "
+                 "landmark string, installation string")
+
+
+def export_station_graph(spark: SparkSession, stations_path: str, trips_path: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Build the station graph from CSV files with header names and save it as CSV folders.
+
+    Vertices are the distinct whole station rows with ``name`` renamed ``id``; edges are
+    the trips that have an end station, as ``(src, dst, trip_id)``.  Returns the written
+    vertex folder read back.
+    """
+    from ferrule.session import scratch_path
+    from ferrule.sources.csv import read_csv, write_csv
+
+    stations = read_csv(spark, stations_path, header=True, escape='"')
+    trips = read_csv(spark, trips_path, header=True, escape='"')
+    typed = stations.select(
+        F.col("name").alias("id"), F.col("station_id").try_cast("bigint").alias("station_id"),
+        F.col("lat").try_cast("double").alias("lat"), F.col("long").try_cast("double").alias("long"),
+        F.col("dockcount").try_cast("int").alias("dockcount"), "landmark", "installation")
+    graph = G.build_graph(typed.withColumnRenamed("id", "name"),
+                          trip_edges(trips.withColumn("trip_id", F.col("trip_id").try_cast("bigint"))),
+                          "name", "src", "dst")
+    base = out_dir or scratch_path(spark, "station-graph")
+    write_csv(graph.vertices.select(*VERTEX_COLUMNS), f"{base}/vertices", header=True, escape='"')
+    write_csv(graph.edges.select("src", "dst", "trip_id"), f"{base}/edges", header=True, escape='"')
+    return spark.read.schema(VERTEX_SCHEMA).csv(f"{base}/vertices", header=True, escape='"')

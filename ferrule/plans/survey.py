@@ -110,3 +110,38 @@ SURVEY_HEAD_AGE_JOIN_SQL = f"""
 WITH h AS (SELECT * FROM survey_responses ORDER BY {_ORDER_SQL} LIMIT 50)
 SELECT l.state, r.country FROM h l JOIN h r ON l.age = r.age
 """
+
+
+# The survey file's declared schema.
+SURVEY_TEXT_SCHEMA = (
+    "submitted_at timestamp_ntz, age bigint, gender string, country string, state string, "
+    "self_employed string, family_history string, treatment string, work_interfere string, "
+    "no_employees string, remote_work string, tech_company string, benefits string, "
+    "care_options string, wellness_program string, leave string, comments string")
+# Quoting that lets free text carry commas, quotes and newlines, and keeps outer spaces.
+SURVEY_TEXT_OPTIONS = {"escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False,
+                       "ignoreTrailingWhiteSpace": False}
+
+
+def survey_ingest_from_text(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Read survey CSV text with a header, discard malformed records, save the rest as CSV.
+
+    A record is malformed when its field count differs from the header's or a typed field
+    does not parse.  The number discarded is reported on standard error.  Returns the
+    written folder read back with the same schema.
+    """
+    import sys
+
+    from pyspark.sql.types import _parse_datatype_string
+
+    from ferrule.session import scratch_path
+    from ferrule.sources.csv import read_csv_checked, split_malformed, write_csv
+
+    schema = _parse_datatype_string(SURVEY_TEXT_SCHEMA)
+    checked = read_csv_checked(spark, path, schema, header=True, **SURVEY_TEXT_OPTIONS)
+    good, bad = split_malformed(checked.persist())
+    out = out_dir or scratch_path(spark, "survey-ingest")
+    write_csv(good, out, header=True, **SURVEY_TEXT_OPTIONS)
+    print(f"survey ingest: {bad.count()} malformed records discarded", file=sys.stderr)
+    checked.unpersist()
+    return spark.read.schema(schema).options(**SURVEY_TEXT_OPTIONS).csv(out, header=True)
