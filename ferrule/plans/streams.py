@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ferrule.functions.text import lower_word_tokens, space_pieces
 from ferrule.session import scratch_path
 from ferrule.sources.tables import stream_table
-from ferrule.streaming.sinks import append_to_table, read_latest, upsert_to_table
+from ferrule.streaming.sinks import append_to_table, export_folders_per_key, read_latest, upsert_to_table
 from ferrule.streaming.windows import epoch_millis, event_time, sliding_ending_on_ticks, tumbling
 
 # Posts arrive up to about six hours late; trips up to a week.
@@ -83,14 +83,19 @@ WHERE lang = 'en' AND len(list_intersect(
 
 
 def post_stream_word_count(spark: SparkSession, base_dir: str, seconds: int = 10) -> DataFrame:
-    """Per 10-second window, word counts of the filtered posts; one folder per window end."""
+    """Per 10-second window, word counts of the filtered posts.
+
+    Besides the result table, every window's counts are saved as word<TAB>n lines in a
+    folder named by the window end in epoch milliseconds.
+    """
     table, ckpt = _run_dirs(spark, "post-stream-word-count")
     kept = filter_posts(post_stream(spark, base_dir))
     counts = _flatten_window(windowed_word_counts(kept, tumbling("ts", seconds)))
     counts = counts.withColumn("window_end_ms", epoch_millis("window_end"))
-    upsert_to_table(counts, table, ckpt, partition_by=["window_end_ms"])
-    latest = read_latest(spark, table, ["window_end_ms", "window_start", "window_end", "word"],
-                         "window_end_ms bigint, window_start timestamp, window_end timestamp, word string, n bigint")
+    export = export_folders_per_key(f"{table}-by-window", "window_end_ms", ["word", "n"])
+    upsert_to_table(counts, table, ckpt, export=export)
+    latest = read_latest(spark, table, ["window_start", "window_end", "word"],
+                         "window_start timestamp, window_end timestamp, word string, n bigint, window_end_ms bigint")
     return latest.select("window_start", "window_end", "word", "n")
 
 

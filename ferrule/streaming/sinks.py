@@ -3,8 +3,7 @@
 * :func:`append_to_table` writes new rows with the file sink, whose commit log makes a
   restart from the checkpoint neither lose nor repeat rows.
 * :func:`upsert_to_table` keeps aggregates current: each micro-batch writes its updated
-  rows into its own ``batch=<id>`` partitions with dynamic partition overwrite, so a
-  replayed batch replaces its own output.  :func:`read_latest` returns, per key, the
+  rows into its own ``batch=<id>`` folder, so a replayed batch replaces its own output.  :func:`read_latest` returns, per key, the
   row of the newest batch.  Unlike append mode, it does not withhold windows that the
   watermark has not yet closed, so a bounded replay reports every row.
 """
@@ -12,7 +11,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,18 +32,25 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str, partition_by:
     return query
 
 
-def upsert_to_table(stream: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),
-                    show_rows: int = 0, available_now: bool = True):
-    """Write each micro-batch's updated aggregate rows under ``batch=<id>`` partitions."""
-    parts = [*partition_by, "batch"]
+def upsert_to_table(stream: DataFrame, path: str, checkpoint: str, show_rows: int = 0,
+                    export: Callable[[DataFrame, int], None] | None = None,
+                    available_now: bool = True):
+    """Write each micro-batch's updated aggregate rows to ``<path>/batch=<id>``.
+
+    A batch replayed after a restart overwrites its own folder, so nothing is repeated.
+    ``export(batch_rows, batch_id)`` may write the same rows in another layout; it must
+    be idempotent per batch id too.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(path))
+        batch = batch.persist()
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        if export is not None:
+            export(batch, batch_id)
         if show_rows:
             head = batch.limit(show_rows).collect()
             print(f"batch {batch_id}: {[tuple(r) for r in head]}", file=sys.stderr)
+        batch.unpersist()
 
     writer = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
@@ -56,6 +62,21 @@ def upsert_to_table(stream: DataFrame, path: str, checkpoint: str, partition_by:
     return query
 
 
+def export_folders_per_key(path: str, key: str, fields: Sequence[str], sep: str = "\t"):
+    """An ``export`` for :func:`upsert_to_table`: one folder per value of ``key``.
+
+    Each batch writes ``<path>/batch=<id>/<key>=<value>/`` holding ``fields`` joined by
+    ``sep`` as text lines; rows are clustered by key so each folder is one file.
+    """
+
+    def export(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.repartition(F.col(key)).select(
+            key, F.concat_ws(sep, *[F.col(f).cast("string") for f in fields]).alias("value"))
+        lines.write.mode("overwrite").partitionBy(key).text(f"{path}/batch={batch_id}")
+
+    return export
+
+
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
     """Per key, the row written by the newest batch of :func:`upsert_to_table`."""
     try:
