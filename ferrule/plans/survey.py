@@ -139,9 +139,8 @@ def survey_ingest_from_text(spark: SparkSession, path: str, out_dir: str | None
 
     schema = _parse_datatype_string(SURVEY_TEXT_SCHEMA)
     checked = read_csv_checked(spark, path, schema, header=True, **SURVEY_TEXT_OPTIONS)
-    good, bad = split_malformed(checked.persist())
+    good, bad = split_malformed(checked)
     out = out_dir or scratch_path(spark, "survey-ingest")
     write_csv(good, out, header=True, **SURVEY_TEXT_OPTIONS)
     print(f"survey ingest: {bad.count()} malformed records discarded", file=sys.stderr)
-    checked.unpersist()
     return spark.read.schema(schema).options(**SURVEY_TEXT_OPTIONS).csv(out, header=True)
