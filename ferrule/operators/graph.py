@@ -202,13 +202,15 @@ def label_propagation(ids: DataFrame, edges: DataFrame, rounds: int = 5) -> Data
 
 # ----------------------------------------------------------------------------- BFS
 
-def bfs_levels(pairs: DataFrame, seeds: DataFrame, max_depth: int | None = None) -> DataFrame:
+def bfs_levels(pairs: DataFrame, seeds: DataFrame, max_depth: int | None = None,
+               stop_at: DataFrame | None = None) -> DataFrame:
     """Multi-source breadth-first search.
 
     ``pairs`` holds distinct ``(src, dst)`` edges; ``seeds`` holds ``(source, id)``
     start vertices.  Returns ``(source, id, level)`` for every vertex reachable from each
     source, with the least number of edges.  One shuffle join and one anti join per
-    level; the visited set is checkpointed as it grows.
+    level; the visited set is checkpointed as it grows.  With ``stop_at`` (a column
+    ``id``), the search ends after the first level that reaches one of those vertices.
     """
     spark = pairs.sparkSession
     edges = pairs.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
@@ -234,6 +236,8 @@ def bfs_levels(pairs: DataFrame, seeds: DataFrame, max_depth: int | None = None)
             if level % 3 == 0:
                 parts = [visited]
             frontier = nxt
+            if stop_at is not None and not nxt.join(stop_at.select("id"), on="id", how="left_semi").isEmpty():
+                break
         result = visited.checkpoint(eager=True)
     finally:
         keeper.release()
@@ -266,8 +270,12 @@ def shortest_paths_to_targets(edges: DataFrame, start: DataFrame, targets: DataF
     """
     pairs = edges.select("src", "dst").distinct()
     seeds = start.select(F.col("id").alias("source"), "id")
-    levels = bfs_levels(pairs, seeds, max_depth=max_length).select("id", "level")
-    hits = levels.join(targets.select("id").distinct(), on="id", how="left_semi")
+    wanted = targets.select("id").distinct()
+    if not seeds.join(wanted, on="id", how="left_semi").isEmpty():
+        levels = seeds.select("id", F.lit(0).alias("level"))
+    else:
+        levels = bfs_levels(pairs, seeds, max_depth=max_length, stop_at=wanted).select("id", "level")
+    hits = levels.join(wanted, on="id", how="left_semi")
     first = hits.agg(F.min("level")).first()[0]
     spark = edges.sparkSession
     if first is None:

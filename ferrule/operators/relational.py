@@ -128,3 +128,10 @@ def all_columns_order(df: DataFrame, first: Sequence[str] = ()) -> list[Column]:
     """Ascending order on ``first`` then every other column in table order, nulls first."""
     rest = [c for c in df.columns if c not in first]
     return [F.col(f"`{c}`").asc_nulls_first() for c in [*first, *rest]]
+
+
+def run_sql(spark, text: str, **views: DataFrame) -> DataFrame:
+    """Register DataFrames as temporary views under the given names and run SQL on them."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text)

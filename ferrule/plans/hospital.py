@@ -16,13 +16,15 @@ CLUSTER_FEATURES = ["admission_type_id", "discharge_disposition_id", "admission_
                     "time_in_hospital", "num_lab_procedures"]
 
 
-def _encounters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "hospital_visits").dropDuplicates(["encounter_id"])
+def _encounters(spark: SparkSession, base_dir: str, columns) -> DataFrame:
+    """One row per encounter: copies are identical rows, so a hash ``distinct`` of the
+    needed columns removes them."""
+    return read_table(spark, base_dir, "hospital_visits").select("encounter_id", *columns).distinct()
 
 
 def hospital_readmission_by_admission(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encounters per admission type by readmission outcome, with the early share."""
-    enc = _encounters(spark, base_dir).select("encounter_id", "admission_type_id", "readmitted")
+    enc = _encounters(spark, base_dir, ["admission_type_id", "readmitted"])
     out = enc.groupBy("admission_type_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("readmitted") == "<30", 1)).alias("n_lt30"),
@@ -48,10 +50,24 @@ def hospital_kmeans(spark: SparkSession, base_dir: str, k: int = 2, seed: int =
     Iterates until the centres stop moving so the result is a converged k-means
     solution; the centres are reported on standard error.
     """
-    enc = _encounters(spark, base_dir).select(
-        "encounter_id", *[F.col(c).cast("double").alias(c) for c in CLUSTER_FEATURES])
-    points = assemble(enc, CLUSTER_FEATURES).persist()
-    model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0, featuresCol="features").fit(points)
+    model, points = _kmeans(spark, base_dir, k, seed)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     print(f"k-means centres: {centres}", file=sys.stderr)
     return model.transform(points).select("encounter_id", F.col("prediction").cast("int").alias("cluster"))
+
+
+def _kmeans(spark: SparkSession, base_dir: str, k: int, seed: int):
+    enc = _encounters(spark, base_dir, CLUSTER_FEATURES).select(
+        "encounter_id", *[F.col(c).cast("double").alias(c) for c in CLUSTER_FEATURES])
+    points = assemble(enc, CLUSTER_FEATURES).persist()
+    model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0, featuresCol="features").fit(points)
+    return model, points
+
+
+def hospital_kmeans_centres(spark: SparkSession, base_dir: str, k: int = 2, seed: int = 1) -> DataFrame:
+    """The two cluster centres of :func:`hospital_kmeans`, one row per (cluster, measure)."""
+    model, points = _kmeans(spark, base_dir, k, seed)
+    rows = [(c, f, float(v)) for c, centre in enumerate(model.clusterCenters())
+            for f, v in zip(CLUSTER_FEATURES, centre)]
+    points.unpersist()
+    return spark.createDataFrame(rows, "cluster int, measure string, value double")
