@@ -24,6 +24,31 @@ def select_by_position(df: DataFrame, positions: Sequence[int]) -> DataFrame:
     return df.select(*[F.col(f"`{names[i]}`") for i in positions])
 
 
+def rename_columns(df: DataFrame, mapping: Mapping[str, str] | Sequence[str],
+                   drop: Sequence[str] = ()) -> DataFrame:
+    """Rename columns by name (a mapping) or by position (a full list of new names), then
+    drop some.  Names may hold spaces and hyphens."""
+    if isinstance(mapping, Mapping):
+        out = df.withColumnsRenamed(dict(mapping))
+    else:
+        out = df.toDF(*mapping)
+    return out.drop(*drop) if drop else out
+
+
+def extract_fields(df: DataFrame, col: str, sep: str, positions: Mapping[str, int]) -> DataFrame:
+    """Pick fields of a delimited text column by 0-based position (not quote-aware).
+
+    The line is split once; a missing field is null.  ``sep`` is a regular expression.
+    """
+    parts = F.split(F.col(col), sep)
+    return df.select(*[F.get(parts, i).alias(name) for name, i in positions.items()])
+
+
+def preview(df: DataFrame, n: int = 20) -> list:
+    """The first ``n`` rows as a list; always bounded, so it is safe on any table."""
+    return df.take(n)
+
+
 def filter_range(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
     """Inclusive one- or two-sided range; null never qualifies."""
     cond = F.lit(True)

@@ -88,3 +88,15 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str
     values = [c for c in table.columns if c not in keys and c != "batch"]
     latest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
     return latest.select(*keys, *[F.col("_v").getField(v).alias(v) for v in values])
+
+
+def to_console(stream: DataFrame, rows: int = 10, mode: str = "append", available_now: bool = True):
+    """Print the head of every micro-batch (for watching a stream, not for results)."""
+    writer = (stream.writeStream.format("console").outputMode(mode)
+              .option("numRows", rows).option("truncate", False))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query

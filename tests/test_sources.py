@@ -58,3 +58,36 @@ def test_catalog_table_created_once_and_loaded_twice(spark):
     assert spark.table(name).count() == 4
     assert [(r.col_name, r.data_type, r.pos) for r in describe_table(spark, name).collect()] == \
         [("a", "int", 0), ("b", "string", 1)]
+
+
+def test_drop_malformed_reader_and_entries(spark):
+    from ferrule.plans.matrix import read_matrix_entries
+    from ferrule.sources.csv import read_csv_drop_malformed
+
+    path = scratch_path(spark, "csv-drop")
+    _write(path, "a,b\n1,2\n2\nx,3\n4,5\n")
+    df = read_csv_drop_malformed(spark, path, "a int, b int")
+    assert df.count() == 2 and sorted(tuple(r) for r in df.collect()) == [(1, 2), (4, 5)]
+    cells = scratch_path(spark, "cells")
+    _write(cells, "Q,0,1,2.5\nR,1,1,1\nM,2,0,3\n")
+    left, right = read_matrix_entries(spark, cells)
+    assert left.count() == 1 and right.count() == 2
+
+
+def test_socket_source_schema_only(spark):
+    from ferrule.streaming.sources import stream_socket
+
+    # no query is started, so no connection is made
+    df = stream_socket(spark, "localhost", 9)
+    assert df.isStreaming and df.columns == ["value", "timestamp"]
+
+
+def test_rename_extract_preview(spark):
+    from ferrule.operators.relational import extract_fields, preview, rename_columns
+
+    df = spark.createDataFrame([("a|b|c",)], "line string")
+    assert extract_fields(df, "line", r"\|", {"first": 0, "third": 2, "none": 5}).first().asDict() == \
+        {"first": "a", "third": "c", "none": None}
+    renamed = rename_columns(df.withColumn("x-y z", df.line), {"x-y z": "xyz"}, drop=["line"])
+    assert renamed.columns == ["xyz"]
+    assert len(preview(spark.range(100), 7)) == 7
