@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ferrule.functions.text import lower_word_tokens, space_pieces
 from ferrule.session import scratch_path
 from ferrule.sources.tables import stream_table
-from ferrule.streaming.sinks import append_to_table, export_folders_per_key, read_latest, upsert_to_table
+from ferrule.streaming.sinks import (append_to_table, export_folders_per_key, read_latest, read_open_aggregates,
+                                     upsert_to_table)
 from ferrule.streaming.windows import epoch_millis, event_time, sliding_ending_on_ticks, tumbling
 
 # Posts arrive up to about six hours late; trips up to a week.
@@ -242,18 +243,24 @@ SELECT window_start, window_end, word, count(*) AS n FROM w WHERE word <> '' GRO
 def trip_stream_hourly_starts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct trips starting per terminal and hour, from the trip feed as a stream.
 
-    Each (terminal, hour) keeps the set of its trip ids in state, so re-delivered records
-    count once; state is dropped once the watermark (a week and a day) passes the hour.
+    Re-delivered records are dropped by a watermarked de-duplication on (trip id, start),
+    then trips are counted per terminal and hour in append mode: each hour is written to
+    the table once, when the watermark (a week and a day) has passed its end, so the
+    table only ever holds finished hours and a restart from the checkpoint repeats none.
+    Hours still open when the input runs out are read from the query's state.
     """
     _utc(spark)
     table, ckpt = _run_dirs(spark, "trip-stream-hourly-starts")
     trips = (stream_table(spark, base_dir, "bike_trips")
              .withColumn("ts", event_time("start_date")).withWatermark("ts", TRIP_LATENESS))
-    hourly = (trips.groupBy("start_terminal", tumbling("ts", 3600).alias("window"))
-              .agg(F.size(F.collect_set("trip_id")).cast("bigint").alias("n")))
-    upsert_to_table(hourly.select("start_terminal", F.col("window.start").alias("window_start"), "n"), table, ckpt)
-    return read_latest(spark, table, ["start_terminal", "window_start"],
-                       "start_terminal bigint, window_start timestamp, n bigint")
+    unique = trips.dropDuplicates(["trip_id", "ts"])
+    hourly = (unique.groupBy("start_terminal", tumbling("ts", 3600).alias("window"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    append_to_table(hourly.select("start_terminal", F.col("window.start").alias("window_start"), "n"), table, ckpt)
+    finished = spark.read.parquet(table)
+    still_open = read_open_aggregates(spark, ckpt).select(
+        "start_terminal", F.col("window.start").alias("window_start"), F.col("count").alias("n"))
+    return finished.unionByName(still_open)
 
 
 TRIP_STREAM_HOURLY_STARTS_SQL = """

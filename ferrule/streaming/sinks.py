@@ -100,3 +100,19 @@ def to_console(stream: DataFrame, rows: int = 10, mode: str = "append", availabl
     if available_now:
         query.awaitTermination()
     return query
+
+
+def read_open_aggregates(spark: SparkSession, checkpoint: str, operator: str = "stateStoreSave") -> DataFrame:
+    """Aggregate rows still held in a stream's state (windows the watermark has not closed).
+
+    Reads the latest committed state of the streaming aggregation through Spark's state
+    data source and flattens key and value into columns.  Together with the finished
+    rows an append-mode query has written, this gives the complete result of a bounded
+    replay without waiting for later data.
+    """
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    ids = [r.operatorId for r in meta.filter(F.col("operatorName") == operator).collect()]
+    if not ids:
+        raise ValueError(f"no {operator} operator in {checkpoint}")
+    state = spark.read.format("statestore").option("operatorId", ids[0]).load(checkpoint)
+    return state.select("key.*", "value.*")
