@@ -214,33 +214,27 @@ def bfs_levels(pairs: DataFrame, seeds: DataFrame, max_depth: int | None = None,
     """
     spark = pairs.sparkSession
     edges = pairs.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
-    keeper = _Rounds(spark, every=3)
-    frontier = keeper.keep(seeds.select("source", "id").distinct())
-    visited = frontier.withColumn("level", F.lit(0))
-    parts = [visited]
+    frontiers = _Rounds(spark, every=3)
+    seen_sets = _Rounds(spark, every=3)
+    frontier = frontiers.keep(seeds.select("source", "id").distinct())
+    visited = seen_sets.keep(frontier.withColumn("level", F.lit(0)))
     level = 0
     try:
         while max_depth is None or level < max_depth:
             step = (frontier.join(edges.withColumnRenamed("src", "id"), on="id")
                     .select("source", F.col("dst").alias("id")).distinct())
-            seen = visited.select("source", "id")
-            nxt = keeper.keep(step.join(seen, on=["source", "id"], how="left_anti"))
+            nxt = frontiers.keep(step.join(visited.select("source", "id"), on=["source", "id"], how="left_anti"))
             if nxt.isEmpty():
                 break
             level += 1
-            parts.append(nxt.withColumn("level", F.lit(level)))
-            visited = parts[0]
-            for p in parts[1:]:
-                visited = visited.unionByName(p)
-            visited = visited.checkpoint(eager=True) if level % 3 == 0 else visited
-            if level % 3 == 0:
-                parts = [visited]
+            visited = seen_sets.keep(visited.unionByName(nxt.withColumn("level", F.lit(level))))
             frontier = nxt
             if stop_at is not None and not nxt.join(stop_at.select("id"), on="id", how="left_semi").isEmpty():
                 break
         result = visited.checkpoint(eager=True)
     finally:
-        keeper.release()
+        frontiers.release()
+        seen_sets.release()
         edges.unpersist()
     return result.select("source", "id", F.col("level").cast("int"))
 
