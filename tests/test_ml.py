@@ -128,3 +128,28 @@ def test_approx_distinct_words_close(spark, mid_dir):
              .filter(F.col("w") != "").groupBy("lang").agg(F.count_distinct("w").alias("n")).collect())
     for r in exact:
         assert abs(got[r.lang] - r.n) <= 0.05 * r.n
+
+
+def test_kmeans_centres_are_cluster_means(spark, mid_dir):
+    centres = {(r.cluster, r.measure): r.value for r in hospital.hospital_kmeans_centres(spark, mid_dir).collect()}
+    out = hospital.hospital_kmeans(spark, mid_dir)
+    enc = read_table(spark, mid_dir, "hospital_visits").select("encounter_id", *hospital.CLUSTER_FEATURES).distinct()
+    means = enc.join(out, "encounter_id").groupBy("cluster").agg(
+        *[F.avg(c).alias(c) for c in hospital.CLUSTER_FEATURES]).collect()
+    for row in means:
+        for c in hospital.CLUSTER_FEATURES:
+            assert centres[(row.cluster, c)] == pytest.approx(row[c], rel=1e-3)
+
+
+def test_objective_history_does_not_rise(spark, mid_dir):
+    hist = [r.objective for r in cars.car_regression_objective_history(spark, mid_dir).orderBy("iteration").collect()]
+    assert len(hist) >= 2 and all(b <= a + 1e-12 for a, b in zip(hist, hist[1:]))
+
+
+def test_classifier_metrics_rows(spark, mid_dir):
+    rows = census.census_classifier_metrics(spark, mid_dir).collect()
+    names = {(r.model, r.metric) for r in rows}
+    assert ("majority", "accuracy") in names
+    for model in ("decision_tree", "random_forest", "naive_bayes"):
+        assert {(model, m) for m in ("accuracy", "weightedPrecision", "weightedRecall", "weightedF1")} <= names
+    assert all(0.0 <= r.value <= 1.0 for r in rows)
