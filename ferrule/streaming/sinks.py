@@ -12,11 +12,44 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stateful query: two per core the cluster offers.
+
+    A stream fixes its state partition count at its first start (later restarts reuse
+    the count kept in the checkpoint), so it follows the cluster's parallelism rather
+    than the batch shuffle setting, which may be tuned for very different volumes.
+    """
+    return max(1, 2 * spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def _partitions_for_start(spark: SparkSession, bounded: bool):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions(spark)))
+    try:
+        yield
+    finally:
+        if bounded:
+            spark.conf.set(key, before)
+
+
+def _start(writer, spark: SparkSession, available_now: bool):
+    with _partitions_for_start(spark, bounded=available_now):
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
+    return query
+
+
 def append_to_table(stream: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),
                     available_now: bool = True):
     """Append a stream's rows to a Parquet table; returns the finished (or running) query."""
@@ -24,12 +57,7 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str, partition_by:
               .option("path", path).option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return _start(writer, stream.sparkSession, available_now)
 
 
 def upsert_to_table(stream: DataFrame, path: str, checkpoint: str, show_rows: int = 0,
@@ -54,12 +82,7 @@ def upsert_to_table(stream: DataFrame, path: str, checkpoint: str, show_rows: in
 
     writer = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return _start(writer, stream.sparkSession, available_now)
 
 
 def export_folders_per_key(path: str, key: str, fields: Sequence[str], sep: str = "\t"):
