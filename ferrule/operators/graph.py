@@ -19,11 +19,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrule.session import checkpoint_root
+from ferrule.session import checkpoint_root, persist_adaptive
 
 
 @dataclass
@@ -104,7 +103,7 @@ class _Rounds:
         if self.count % self.every == 0:
             df = df.checkpoint(eager=True)
         else:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            df = persist_adaptive(df)
         self.live.append(df)
         if len(self.live) > 2:
             self.live.pop(0).unpersist()
@@ -129,12 +128,11 @@ def pagerank(ids: DataFrame, edges: DataFrame, reset: float = 0.15, max_iter: in
     if max_iter is None and tol is None:
         raise ValueError("give max_iter, tol or both")
     spark = ids.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     outdeg = out_degrees(edges).withColumnRenamed("id", "src")
-    weighted = (edge_multiplicity(edges).join(outdeg, on="src")
-                .select("src", "dst", (F.col("w") / F.col("out_degree")).alias("w"))
-                .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
-    vids = ids.select("id").persist(StorageLevel.MEMORY_AND_DISK)
+    weighted = persist_adaptive(edge_multiplicity(edges).join(outdeg, on="src")
+                                .select("src", "dst", (F.col("w") / F.col("out_degree")).alias("w"))
+                                .repartition("src"))
+    vids = persist_adaptive(ids.select("id"))
     rounds = _Rounds(spark)
     ranks = rounds.keep(vids.select("id", F.lit(1.0).alias("r")))
     done = 0
@@ -178,10 +176,9 @@ def label_propagation(ids: DataFrame, edges: DataFrame, rounds: int = 5) -> Data
     """
     spark = ids.sparkSession
     w = edge_multiplicity(edges)
-    sym = (w.select(F.col("src").alias("id"), F.col("dst").alias("nbr"), "w")
-           .unionByName(w.select(F.col("dst").alias("id"), F.col("src").alias("nbr"), "w"))
-           .groupBy("id", "nbr").agg(F.sum("w").alias("w"))
-           .persist(StorageLevel.MEMORY_AND_DISK))
+    sym = persist_adaptive(w.select(F.col("src").alias("id"), F.col("dst").alias("nbr"), "w")
+                           .unionByName(w.select(F.col("dst").alias("id"), F.col("src").alias("nbr"), "w"))
+                           .groupBy("id", "nbr").agg(F.sum("w").alias("w")))
     keeper = _Rounds(spark)
     labels = keeper.keep(ids.select("id", F.col("id").alias("label")))
     try:
@@ -213,7 +210,7 @@ def bfs_levels(pairs: DataFrame, seeds: DataFrame, max_depth: int | None = None,
     ``id``), the search ends after the first level that reaches one of those vertices.
     """
     spark = pairs.sparkSession
-    edges = pairs.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    edges = persist_adaptive(pairs.select("src", "dst"))
     frontiers = _Rounds(spark, every=3)
     seen_sets = _Rounds(spark, every=3)
     frontier = frontiers.keep(seeds.select("source", "id").distinct())
@@ -313,11 +310,11 @@ def list_triangles(pairs: DataFrame) -> DataFrame:
     with_deg = (pairs.join(deg.select(F.col("v").alias("a"), F.col("deg").alias("da")), on="a")
                 .join(deg.select(F.col("v").alias("b"), F.col("deg").alias("db")), on="b"))
     a_first = F.struct("da", "a") < F.struct("db", "b")
-    oriented = with_deg.select(
+    oriented = persist_adaptive(with_deg.select(
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"),
         F.when(a_first, F.col("db")).otherwise(F.col("da")).alias("dv"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ))
     o1 = oriented.select("u", F.col("v").alias("v1"), F.col("dv").alias("d1"))
     o2 = oriented.select("u", F.col("v").alias("v2"), F.col("dv").alias("d2"))
     wedges = (o1.join(o2, on="u")

@@ -33,9 +33,10 @@ def sort_with_position(df: DataFrame, order: Sequence[ColumnLike], group: Sequen
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group] + [_c(c) for c in order]
-    tagged = (df.repartitionByRange(n, *keys)
+    # without an explicit count the adaptive planner sizes the range partitions to the data
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    tagged = (ranged
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.operators.ml import assemble
+from ferrule.session import persist_adaptive
 from ferrule.sources.tables import read_table
 
 # The admission and stay measures the clustering uses.
@@ -59,7 +60,7 @@ def hospital_kmeans(spark: SparkSession, base_dir: str, k: int = 2, seed: int =
 def _kmeans(spark: SparkSession, base_dir: str, k: int, seed: int):
     enc = _encounters(spark, base_dir, CLUSTER_FEATURES).select(
         "encounter_id", *[F.col(c).cast("double").alias(c) for c in CLUSTER_FEATURES])
-    points = assemble(enc, CLUSTER_FEATURES).persist()
+    points = persist_adaptive(assemble(enc, CLUSTER_FEATURES))
     model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0, featuresCol="features").fit(points)
     return model, points
 

@@ -69,3 +69,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A unique SQL identifier (catalog table or view) for one run."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def persist_adaptive(df, level=None):
+    """Persist a DataFrame whose cached plan may still be resized by the adaptive planner.
+
+    By default Spark caches a plan with adaptive partition coalescing switched off, so a
+    small round state produced by a wide shuffle stays at the full shuffle-partition
+    count and every later use of it pays one task per empty partition.  Allowing the
+    cached plan to change its output partitioning is decided when the plan is cached.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        return df.persist(level or StorageLevel.MEMORY_AND_DISK)
+    finally:
+        spark.conf.set(key, before)

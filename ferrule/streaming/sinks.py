@@ -17,6 +17,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrule.session import persist_adaptive
+
 
 def state_partitions(spark: SparkSession) -> int:
     """State partitions for a new stateful query: two per core the cluster offers.
@@ -71,7 +73,7 @@ def upsert_to_table(stream: DataFrame, path: str, checkpoint: str, show_rows: in
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = persist_adaptive(batch)
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
         if export is not None:
             export(batch, batch_id)
