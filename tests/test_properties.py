@@ -66,3 +66,12 @@ def test_pagerank_positive_and_sums_to_vertex_count(spark, data):
     ranks = [r.pagerank for r in G.pagerank(ids, e, max_iter=3).collect()]
     assert len(ranks) == 8 and all(r > 0 for r in ranks)
     assert abs(sum(ranks) - 8) < 1e-9
+
+
+def test_salted_join_right_side_hot(spark):
+    left = spark.createDataFrame([(i, i % 3) for i in range(6)], "lid int, lk int")
+    right = spark.createDataFrame([(j, 0) for j in range(200)] + [(300, 1)], "rid int, rk int")
+    got = Counter(tuple(r) for r in salted_inner_join(left, right, ["lk"], ["rk"], rows_per_task=10).collect())
+    want = Counter((i, i % 3, j, k) for i in range(6) for j, k in [*[(j, 0) for j in range(200)], (300, 1)]
+                   if i % 3 == k)
+    assert got == want
