@@ -114,11 +114,13 @@ def station_graph_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total and distinct vertex and edge counts of the station graph."""
     stations = read_table(spark, base_dir, "bike_stations")
     edges = _edges(spark, base_dir)
+    # one pass over the trips for both edge counts (src and dst are never null here)
+    edge_counts = edges.agg(F.count(F.lit(1)).alias("edges"), F.count_distinct("src", "dst").alias("distinct_edges"))
     return scalar_row(
         vertex_rows=stations.distinct().agg(F.count(F.lit(1))),
         vertex_ids=stations.agg(F.count_distinct("name")),
-        edges=edges.agg(F.count(F.lit(1))),
-        distinct_edges=edges.select("src", "dst").distinct().agg(F.count(F.lit(1))),
+        edges=edge_counts.select("edges"),
+        distinct_edges=edge_counts.select("distinct_edges"),
     )
 
 
