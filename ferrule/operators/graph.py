@@ -180,6 +180,9 @@ def label_propagation(ids: DataFrame, edges: DataFrame, rounds: int = 5) -> Data
                            .unionByName(w.select(F.col("dst").alias("id"), F.col("src").alias("nbr"), "w"))
                            .groupBy("id", "nbr").agg(F.sum("w").alias("w")))
     keeper = _Rounds(spark)
+    # a vertex with an edge always receives votes; one without keeps its own id for good
+    isolated = persist_adaptive(ids.select("id").join(sym.select("id").distinct(), on="id", how="left_anti")
+                                .select("id", F.col("id").alias("label")))
     labels = keeper.keep(ids.select("id", F.col("id").alias("label")))
     try:
         for _ in range(rounds):
@@ -187,13 +190,13 @@ def label_propagation(ids: DataFrame, edges: DataFrame, rounds: int = 5) -> Data
                      .groupBy("id", "label").agg(F.sum("w").alias("votes")))
             best = votes.groupBy("id").agg(
                 F.min(F.struct((-F.col("votes")).alias("neg"), F.col("label").alias("label")))
-                .getField("label").alias("best"))
-            labels = keeper.keep(labels.join(best, on="id", how="left")
-                                 .select("id", F.coalesce("best", "label").alias("label")))
+                .getField("label").alias("label"))
+            labels = keeper.keep(best.unionByName(isolated))
         result = labels.checkpoint(eager=True)
     finally:
         keeper.release()
         sym.unpersist()
+        isolated.unpersist()
     return result
 
 
