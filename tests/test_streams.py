@@ -67,3 +67,27 @@ def test_dedup_append_restart_adds_no_duplicate(spark, small_dir):
     out = spark.read.parquet(table)
     assert out.count() == posts.select("post_id").distinct().count()
     assert out.select("post_id").distinct().count() == out.count()
+
+
+def test_text_file_stream_reads_present_and_new_files(spark):
+    from ferrule.streaming.sources import stream_files
+
+    land = scratch_path(spark, "landing-text")
+    os.makedirs(land)
+    with open(f"{land}/a.txt", "w", encoding="utf-8") as fh:
+        fh.write("one two\nthree\n")
+    table, ckpt = scratch_path(spark, "tt"), scratch_path(spark, "tc")
+    append_to_table(stream_files(spark, land), table, ckpt)
+    with open(f"{land}/b.txt", "w", encoding="utf-8") as fh:
+        fh.write("four\n")
+    append_to_table(stream_files(spark, land), table, ckpt)
+    assert sorted(r.value for r in spark.read.parquet(table).collect()) == ["four", "one two", "three"]
+
+
+def test_console_sink_runs_over_all_rows(spark, small_dir):
+    from ferrule.sources.tables import read_table, stream_table
+    from ferrule.streaming.sinks import to_console
+
+    query = to_console(stream_table(spark, small_dir, "cup_editions").select("year"), rows=3)
+    seen = sum(p["numInputRows"] for p in query.recentProgress)
+    assert seen == read_table(spark, small_dir, "cup_editions").count()
