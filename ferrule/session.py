@@ -55,9 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; a cluster run needs a shared folder for "
             "checkpoints and intermediate tables")
     root = tempfile.mkdtemp(prefix="ferrule-checkpoints-")
-    spark.conf.set(CHECKPOINT_CONF, root)
+    # the setting itself cannot change at run time; the context's folder can
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
