@@ -1,0 +1,27 @@
+"""Connected components of a link table, as repeated joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ferrule.sources.tables import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Group the ends of ``links`` (columns ``a``, ``b``); return ``key`` and ``root``.
+
+    ``root`` is the smallest key that can be reached.  Every round takes the smallest of
+    the neighbours' roots and the root's own root, so that long chains take few rounds.
+    """
+    both = materialize(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
+    state = materialize(both.groupBy(F.col("a").alias("key")).agg(F.least(F.min("a"), F.min("b")).alias("root")), "roots")
+    while True:
+        ends = state.select(F.col("key").alias("near"), F.col("root").alias("near_root"))
+        near = both.join(ends, F.col("b") == F.col("near")).groupBy("a").agg(F.min("near_root").alias("near_root"))
+        above = state.select(F.col("key").alias("up"), F.col("root").alias("up_root"))
+        new = materialize(state.join(near, F.col("key") == F.col("a")).join(above, F.col("root") == F.col("up"))
+                          .select("key", F.least("root", "near_root", "up_root").alias("root"), F.col("root").alias("old")), "roots")
+        state = new.select("key", "root")
+        if new.filter("root <> old").isEmpty():
+            return state
