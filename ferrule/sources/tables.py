@@ -44,4 +44,4 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
     path = scratch_path(df.sparkSession, label)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
