@@ -15,12 +15,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrule.llm.tokens import words_of
+from ferrule.llm.tokens import WORD, words_of
 from ferrule.sources.tables import materialize, read_table
 
-SPACES = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SYMBOL = r"[#*$%&|<>]"
+CAPITAL = r"[A-Z]"
 WINDOW = 5
 
 
@@ -49,19 +48,17 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.length(F.translate(text, characters, ""))
-
-
 def _repeated_words(words: Column) -> Column:
     """Words inside windows of five words that the text holds more than once."""
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    windows = lambda h: F.transform(F.sequence(F.lit(0), F.size(h) - WINDOW), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(WINDOW)]))
+    joined = lambda x, y, apart: F.zip_with(F.slice(x, 1, F.size(y) - apart), F.slice(y, apart + 1, F.size(y)), lambda a, b: F.xxhash64(a, b))
+    pairs = lambda h: _with(joined(h, h, 1), lambda two: joined(two, two, 2))
+    windows = lambda h: _with(pairs(h), lambda four: joined(four, h, WINDOW - 1))
 
     def covered(found: Column) -> Column:
-        ordered = F.array_sort(F.transform(found, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
+        ordered = F.sort_array(F.transform(found, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
         same = lambda s, i, j: F.coalesce(F.get(s, i)["x"] == F.get(s, j)["x"], F.lit(False))
-        places = _with(ordered, lambda s: F.array_sort(F.transform(F.filter(
+        places = _with(ordered, lambda s: F.sort_array(F.transform(F.filter(
             F.sequence(F.lit(0), F.size(s) - 1), lambda i: same(s, i, i - 1) | same(s, i, i + 1)), lambda i: F.get(s, i)["i"])))
         return _with(places, lambda p: F.aggregate(F.transform(p, lambda at, k: F.least(
             F.lit(WINDOW), F.coalesce(F.get(p, k + 1) - at, F.lit(WINDOW)))), F.lit(0), lambda total, n: total + n))
@@ -73,14 +70,15 @@ def _repeated_words(words: Column) -> Column:
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and counts over the whole text of each row; a null text has no words."""
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: _without(line, SPACES) > 0)
-    counts = _with(words_of(text), lambda words: F.struct(F.size(words).alias("n_words"), _repeated_words(words).alias("n_repeat_words")))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    chars = lambda words: F.aggregate(words, F.lit(0), lambda total, word: total + F.length(word))
+    counts = _with(words_of(text), lambda words: F.struct(
+        F.size(words).alias("n_words"), chars(words).alias("word_chars"), _repeated_words(words).alias("n_repeat_words")))
     by_line = _with(lines, lambda held: F.struct(F.size(held).alias("n_lines"), (F.size(held) - F.size(F.array_distinct(held))).alias("n_dup_lines")))
-    found = docs.select("doc_id", counts.alias("words"), by_line.alias("lines"), _without(text, SPACES).alias("word_chars"),
-                        (F.length(text) - _without(text, SYMBOLS)).alias("n_symbols"),
-                        (F.length(text) - _without(text, CAPITALS)).alias("n_capitals"))
+    found = docs.select("doc_id", counts.alias("words"), by_line.alias("lines"),
+                        F.regexp_count(text, F.lit(SYMBOL)).alias("n_symbols"), F.regexp_count(text, F.lit(CAPITAL)).alias("n_capitals"))
     return found.select("doc_id", *[F.col(c).cast("long").alias(c.split(".")[-1]) for c in (
-        "words.n_words", "word_chars", "n_symbols", "lines.n_dup_lines", "words.n_repeat_words", "n_capitals", "lines.n_lines")])
+        "words.n_words", "words.word_chars", "n_symbols", "lines.n_dup_lines", "words.n_repeat_words", "n_capitals", "lines.n_lines")])
 
 
 def _covers(rule: list[Test], values: dict[str, np.ndarray]) -> np.ndarray:

@@ -98,7 +98,7 @@ def _branch_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pairs_in_small_nodes(members: DataFrame) -> DataFrame:
-    together = members.groupBy("node").agg(F.array_sort(F.collect_set("key")).alias("keys"))
+    together = members.groupBy("node").agg(F.sort_array(F.collect_set("key")).alias("keys"))
     return (together.select(F.posexplode("keys").alias("i", "a"), "keys")
             .select("a", F.explode(F.slice("keys", F.col("i") + 2, F.size("keys"))).alias("b")))
 

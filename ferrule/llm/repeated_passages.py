@@ -54,7 +54,7 @@ def _recurring_chunks(docs: DataFrame, min_words: int) -> DataFrame:
         .withColumn("run_words", F.sum("words").over(Window.partitionBy(*KEY, "run")))
         .groupBy(*KEY, "chunk", "run_words").agg(
             F.min("at").alias("first"), F.max("at").alias("last"),
-            F.xxhash64(F.array_sort(F.collect_list(F.struct("i", "hash")))["hash"]).alias("name"))
+            F.xxhash64(F.sort_array(F.collect_list(F.struct("i", "hash")))["hash"]).alias("name"))
         .filter(F.col("run_words") >= min_words), "chunks")
     origins = (chunks.groupBy("name").agg(F.count("*").alias("times"), F.min(F.struct(*KEY, "first")).alias("origin"))
                .filter("times > 1").drop("times"))

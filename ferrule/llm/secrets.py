@@ -84,7 +84,7 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     order = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.kind), F.lit(i))])
     current = F.array_contains(wanted, F.struct("kind", "version"))
     findings = materialize(_read_ledger(spark, ledger).filter(current & (F.size("spans") > 0)).select("blob", "kind", F.explode("spans").alias("span"))
-                           .groupBy("blob").agg(F.array_sort(F.collect_set(F.struct("span.start", order["kind"].alias("rank"), "span.end", "kind"))).alias("found")), "findings")
+                           .groupBy("blob").agg(F.sort_array(F.collect_set(F.struct("span.start", order["kind"].alias("rank"), "span.end", "kind"))).alias("found")), "findings")
     return held.select("doc_id", "blob").join(findings, "blob", "left").select(
         "doc_id", "blob", F.transform(F.coalesce("found", F.array()), lambda s: F.struct(s["start"], s["end"], s["kind"])).alias("spans"))
 
