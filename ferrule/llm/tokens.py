@@ -55,11 +55,12 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def hash_words(texts: pa.Array, fold_case: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hash_words(texts: pa.Array, fold_case: bool = False, first_bytes: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, word hashes, bounds)`` for blocks of about a megabyte of text.
 
     The words of the block's row ``i`` are ``hashes[bounds[i]:bounds[i + 1]]``.  A null
     text has no words.  With ``fold_case`` the letters A to Z count as a to z.
+    With ``first_bytes`` only that many bytes of each word count.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -82,6 +83,8 @@ def hash_words(texts: pa.Array, fold_case: bool = False) -> Iterator[tuple[int,
         first[edges] = inside[1:-1][edges]
         last[edges - 1] = inside[1:-1][edges - 1]
         starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+        if first_bytes:
+            ends = np.minimum(ends, starts + first_bytes)
         sums = np.zeros(len(block) + 1, dtype=np.uint64)
         np.cumsum(values[block] * _power(_STEP, len(block)), out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * _power(_BACK, len(block) + 1)[starts])
