@@ -11,7 +11,6 @@ on.  Whatever looks similar is then confirmed on the full shingle sets.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -170,8 +169,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tre
     shingles, with the letters A to Z folded, is at least ``threshold``.  A text of fewer
     words has one shingle of all its words; an empty or null text has none and is linked
     with nothing.  Returns a row for each input row: ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest ``doc_id`` that links reach, the row's own included)
-    and ``kept`` (whether it is the row's own).  Repeated rows stay repeated.  A null
+    ``component_id`` (the smallest ``doc_id`` that links reach, the row's own included),
+    ``kept`` (whether it is the row's own) and ``text_key``, a hash of the text.  Repeated rows stay repeated.  A null
     ``doc_id`` never represents a group that has another and is kept only where all of a
     group's ids are null.
 
@@ -203,9 +202,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tre
     placed = sets.select("key", "first_id").join(groups, "key", "left").select("key", "first_id", F.coalesce("root", "key").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     ids = materialize(placed.join(smallest, "root").select("key", "component_id"), "groups")
-    return (described.select("doc_id", "key", "n_shingles").join(ids, "key", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return (described.select("doc_id", "key", "n_shingles", "text_key").join(ids, "key", "left")
+            .select("doc_id", "n_shingles", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "text_key")
+            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key"))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

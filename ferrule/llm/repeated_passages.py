@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferrule.llm.tokens import WORD
+from ferrule.llm.tokens import WORD, document_key
 from ferrule.sources.tables import materialize, read_table
 
 LINE = r"[^\n]*?(?:[.!?]\x20|\n|\z)"
@@ -27,10 +27,6 @@ def _lines(text: Column) -> Column:
     return F.filter(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(LINE), F.lit(0)), lambda line: line != "")
 
 
-def _key(doc_id: Column, text: Column) -> list[Column]:
-    return [F.coalesce(doc_id, F.lit(-1)).alias("own_id"), F.xxhash64(text).alias("text_key")]
-
-
 def _recurring_chunks(docs: DataFrame, min_words: int) -> DataFrame:
     """For each document, the chunks that occur more than once, in runs of ``min_words``
     or more: first and last line, and whether this is the chunk's first occurrence."""
@@ -38,7 +34,7 @@ def _recurring_chunks(docs: DataFrame, min_words: int) -> DataFrame:
         i.alias("at"), F.regexp_count(line, F.lit(WORD)).alias("words"),
         F.when(F.length(line) >= SHORT_LINE, F.xxhash64(F.trim(F.translate(line, "\n", " ")))).alias("hash"))),
         lambda line: line["hash"].isNotNull())
-    lines = materialize(docs.select(*_key(F.col("doc_id"), F.col("text")), hashed.alias("lines"))
+    lines = materialize(docs.select(*document_key(F.col("doc_id"), F.col("text")), hashed.alias("lines"))
                         .groupBy(*KEY).agg(F.any_value("lines").alias("lines")), "lines")
     counts = (lines.select(F.explode("lines.hash").alias("hash")).groupBy("hash").agg(F.count("*").alias("times"))
               .filter("times > 1"))
@@ -74,7 +70,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """
     docs = docs.drop("removed_words")
     spans = _recurring_chunks(docs, min_words).groupBy(*KEY).agg(F.collect_list(F.struct("first", "last", "name", "is_origin")).alias("spans"))
-    whole = docs.select(*_key(F.col("doc_id"), F.col("text")), F.struct(*docs.columns).alias("doc"))
+    whole = docs.select(*document_key(F.col("doc_id"), F.col("text")), F.struct(*docs.columns).alias("doc"))
     cut = materialize(whole.join(spans, KEY, "left").select(
         *KEY, F.col("doc").withField("text", F.when(F.col("doc.text").isNotNull(), F.lit(""))).alias("doc"),
         _lines(F.col("doc.text")).alias("lines"), "spans"), "cut-texts")

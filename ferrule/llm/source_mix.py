@@ -91,13 +91,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
     The size of a document is its number of words.  Sources count in the order of their
     code points, the null source last, and get ``weights`` in turn; together they take as
     many words as there are.  Returns a row for each input row: ``doc_id``, ``source``,
-    ``size``, ``source_size``, ``target`` (of the source) and ``taken``, a multiple of
-    ``size`` with repeats counted.  A null or empty text takes nothing.  Rows with the
+    ``size``, ``source_size``, ``target`` (of the source), ``taken``, a multiple of
+    ``size`` with repeats counted, and ``text_key``, a hash of the text.  A null or empty text takes nothing.  Rows with the
     same id, source and size are interchangeable.  Reruns agree.
     """
     salt = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(SALTS))
     sized = materialize(docs.select(
-        "doc_id", F.col("source").isNull().alias("is_null"), F.coalesce("source", F.lit("")).alias("source"),
+        "doc_id", F.xxhash64("text").alias("text_key"), F.col("source").isNull().alias("is_null"), F.coalesce("source", F.lit("")).alias("source"),
         word_count(F.col("text")).alias("size")).withColumn("salt", salt), "sizes")
     group = ["is_null", "source", "size"]
     salted = materialize(sized.groupBy(*group, "salt").agg(F.count("*").alias("documents")), "lengths")
@@ -114,7 +114,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
     copies = F.col("repeats") + (F.col("place") <= F.col("first")).cast("long")
     return (sized.withColumn("place", place).join(shares, [*group, "salt"], "left").join(targets, ["is_null", "source"])
             .select("doc_id", F.when(~F.col("is_null"), F.col("source")).alias("source"), "size", "source_size", "target",
-                    (F.col("size") * F.coalesce(copies, F.lit(0))).alias("taken")))
+                    (F.col("size") * F.coalesce(copies, F.lit(0))).alias("taken"), "text_key"))
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

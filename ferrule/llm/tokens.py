@@ -37,6 +37,15 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
 
 
+def document_key(doc_id: Column, text: Column) -> list[Column]:
+    """Columns ``own_id`` and ``text_key``, never null, that tell documents apart.
+
+    Documents may share an id, and ids may be null; rows that are equal in both id and
+    text have the same key.
+    """
+    return [F.coalesce(doc_id, F.lit(-(1 << 63))).alias("own_id"), F.xxhash64(text).alias("text_key")]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that close values differ everywhere."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)

@@ -21,8 +21,9 @@ from ferrule.sources.tables import materialize, read_table
 
 FEATURES = 1 << 17
 STEM_BYTES = 5
+FEW_FEATURES = 200
 INSULTS = ("idiot", "moron", "stupid", "scum", "loser", "trash", "clown", "pathetic", "worthless", "disgusting")
-FAULTS = {"junk": ("symbols", "capitals", "separators", "repeats", "few_words", "junk_label"),
+FAULTS = {"junk": ("symbols", "capitals", "separators", "repeats", "junk_label"),
           "toxic": ("insults", "toxic_words", "toxic_stems", "toxic_label")}
 
 
@@ -49,16 +50,21 @@ def _votes(text: str, words: np.ndarray, stems: np.ndarray, lexicon: Lexicon, in
     """1 for the fault, 0 against it, None to abstain; in the order of ``FAULTS`` without labels."""
     n = len(words)
     if not n:
-        return (None, None, None, None, 1, None, None, None)
+        return (None,) * 7
     marks = sum(text.count(c) for c in "#*$%&<>!")
     capitals = text.isupper() if n >= 5 else None
     few = lambda found, some: int(found >= some)
     return (few(marks, 0.5 * n), None if capitals is None else int(capitals), few(text.count("|"), 0.2 * n),
-            few((words[1:] == words[:-1]).sum(), 0.3 * n), int(n < 5),
+            few((words[1:] == words[:-1]).sum(), 0.3 * n),
             few(np.isin(words, insults).sum(), 1) or None, few(np.isin(words, lexicon.words).sum(), max(2, 0.002 * n)),
             few(np.isin(stems, lexicon.stems).sum(), max(2, 0.002 * n)))
 
 
+def _arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """Rows of a column of lists of longs, as hashes."""
+    return [row.values.to_numpy().view(np.uint64) for row in column]
+
+
 def learn_lexicon(rows: list[tuple[np.ndarray, np.ndarray, int]], least_share: float = 0.02, ratio: float = 20.0) -> Lexicon:
     """Words and stems that a good part of insulting texts hold and other texts hardly do."""
     def typical(which: int) -> np.ndarray:
@@ -74,39 +80,47 @@ def learn_lexicon(rows: list[tuple[np.ndarray, np.ndarray, int]], least_share: f
     return Lexicon(typical(0), typical(1))
 
 
-def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
-    """Posterior of the fault for each vote pattern (1, 0, or nan to abstain), by EM.
+def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100, most_wrong: float = 0.003) -> tuple[np.ndarray, np.ndarray, float]:
+    """Accuracies of labellers from vote patterns (1, 0, or nan to abstain), by EM.
 
-    A labeller has a chance to vote 1 on faulty and on sound documents.  The start takes
-    votes for a fault as mostly right, since each labeller sees only some kinds of it.
+    A labeller has a chance to vote 1 on faulty and on sound documents.  Each sees only
+    some kinds of the fault, but rarely faults a sound text: ``most_wrong`` bounds that.
+    Returns the chances on faulty and on sound documents and the share of faulty ones.
     """
     voted, yes = ~np.isnan(patterns), np.nan_to_num(patterns)
-    faulty, sound, share = np.full(patterns.shape[1], 0.4), np.full(patterns.shape[1], 0.01), 0.1
+    model = np.full(patterns.shape[1], 0.4), np.full(patterns.shape[1], most_wrong), 0.1
     for _ in range(rounds):
-        chance = lambda p: np.exp(np.where(voted, np.log(np.where(yes == 1, p, 1 - p)), 0).sum(axis=1))
-        bad, good = share * chance(faulty), (1 - share) * chance(sound)
-        posterior = bad / (bad + good)
-        rate = lambda w: np.clip(((w * counts)[:, None] * yes * voted).sum(0) / np.maximum(((w * counts)[:, None] * voted).sum(0), 1e-9), 1e-4, 1 - 1e-4)
-        faulty, sound = rate(posterior), np.minimum(rate(1 - posterior), 0.1)
-        share = float(np.clip((posterior * counts).sum() / counts.sum(), 1e-4, 0.5))
-    return posterior
+        bad = posterior(patterns, model) * counts
+        rate = lambda w: np.clip((w[:, None] * yes * voted).sum(0) / np.maximum((w[:, None] * voted).sum(0), 1e-9), 1e-4, 1 - 1e-4)
+        model = rate(bad), np.minimum(rate(counts - bad), most_wrong), float(np.clip(bad.sum() / max(1, counts.sum()), 1e-4, 0.5))
+    return model
+
 
+def posterior(patterns: np.ndarray, model: tuple[np.ndarray, np.ndarray, float]) -> np.ndarray:
+    """Chance of the fault for each row of votes."""
+    faulty, sound, share = model
+    voted, yes = ~np.isnan(patterns), np.nan_to_num(patterns) == 1
+    chance = lambda p: np.exp(np.where(voted, np.log(np.where(yes, p, 1 - p)), 0).sum(axis=1))
+    bad, good = share * chance(faulty), (1 - share) * chance(sound)
+    return bad / (bad + good)
 
-def fit_scorer(rows: list[np.ndarray], targets: np.ndarray, rounds: int = 60, rate: float = 3.0) -> np.ndarray:
+
+def fit_scorer(rows: list[np.ndarray], targets: np.ndarray, rounds: int = 40, rate: float = 3.0) -> np.ndarray:
     """Logistic regression on the presence of hashed features, scaled to length one.
 
+    Texts with fewer than ``FEW_FEATURES`` are scaled as if they had as many: they prove less.
+
     Returns the weights and, last, the intercept.
     """
     weights, squares = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-6)
     if not rows:
         return weights
-    held = [np.append(row, FEATURES) for row in rows]
-    sizes, features = np.array([len(row) for row in held]), np.concatenate(held)
-    scale, starts = 1 / np.sqrt(sizes), np.cumsum(sizes) - sizes
+    sizes, features = np.array([len(row) for row in rows]), np.concatenate(rows)
+    scale, starts = 1 / np.sqrt(np.maximum(FEW_FEATURES, sizes)), np.cumsum(sizes) - sizes
     for _ in range(rounds):
-        margin = np.add.reduceat(weights[features], starts) * scale
-        wrong = 1 / (1 + np.exp(-margin)) - targets
-        slope = np.bincount(features, np.repeat(wrong * scale, sizes), minlength=FEATURES + 1) / len(rows)
+        sums = np.add.reduceat(np.append(weights[features], 0), starts) * (sizes > 0)
+        wrong = 1 / (1 + np.exp(-np.clip(sums * scale + weights[-1], -50, 50))) - targets
+        slope = np.append(np.bincount(features, np.repeat(wrong * scale, sizes), minlength=FEATURES), wrong.sum()) / len(rows)
         squares += slope ** 2
         weights -= rate * slope / np.sqrt(squares)
     return weights
@@ -118,7 +132,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, most_examples: int = 8_
     ``labels`` (``doc_id``, ``quality``, ``toxic``) may be empty or hold nulls; its rows
     are one more labeller.  The accuracies of the labellers come from the votes on all
     documents.  A sample of ``most_examples`` documents, chosen by a hash of the id and
-    with labelled ones first, trains the word lists and the scorer.  Null and empty texts
+    with labelled ones first, trains the word lists and the scorer.  A document's chance of
+    a fault is the scorer's or that of its own votes, whichever is higher.  Null and empty texts
     have no words, are junk and are not kept.  Input columns of these names are replaced.
     """
     spark = docs.sparkSession
@@ -134,8 +149,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, most_examples: int = 8_
         return pa.StructArray.from_arrays(lists, names=["words", "stems"])
 
     chosen = materialize(docs.select("doc_id", "text").join(sample, "doc_id").select("text", hashed("text").alias("hashed"), "junk_label", "toxic_label"), "examples")
-    rows = [(np.array(r[0], np.int64).view(np.uint64), np.array(r[1], np.int64).view(np.uint64), r[2])
-            for r in chosen.filter("toxic_label is not null").select("hashed.words", "hashed.stems", "toxic_label").toLocalIterator()]
+    known_rows = chosen.filter("toxic_label is not null").select("hashed.words", "hashed.stems", "toxic_label").toArrow()
+    rows = list(zip(_arrays(known_rows["words"]), _arrays(known_rows["stems"]), known_rows["toxic_label"].to_pylist(), strict=True))
     lexicon = learn_lexicon(rows)
     insults = np.concatenate([words for _, words, _ in hash_words(pa.array(INSULTS), True)])
 
@@ -148,25 +163,25 @@ def classify_quality(docs: DataFrame, labels: DataFrame, most_examples: int = 8_
 
     voted = docs.select("doc_id", vote("text").alias("votes")).join(known, "doc_id", "left").select("votes.*", "junk_label", "toxic_label")
     counted = voted.groupBy(*voted.columns).agg(F.count("*").alias("n")).toPandas()
-    examples = chosen.select(vote("text").alias("votes"), "hashed", "junk_label", "toxic_label").select("votes.*", "junk_label", "toxic_label", "hashed")
-    examples = list(examples.toLocalIterator())
-    features = [_features(*[np.array(x, np.int64).view(np.uint64) for x in row["hashed"]]) for row in examples]
-    scorers = {}
+    examples = chosen.select(vote("text").alias("votes"), "hashed.*", "junk_label", "toxic_label").select("votes.*", "words", "stems", "junk_label", "toxic_label").toArrow()
+    features = [_features(*both) for both in zip(_arrays(examples["words"]), _arrays(examples["stems"]), strict=True)]
+    models, scorers = {}, {}
     for fault, own in FAULTS.items():
-        patterns = counted.groupby(list(own), dropna=False)["n"].sum().reset_index() if len(counted) else counted
-        posterior = estimate_accuracies(patterns[list(own)].to_numpy(float), patterns["n"].to_numpy(float)) if len(patterns) else []
-        of = {tuple(None if np.isnan(x) else int(x) for x in row): p for row, p in zip(patterns[list(own)].to_numpy(float), posterior, strict=True)}
-        scorers[fault] = fit_scorer(features, np.array([of[tuple(row[n] for n in own)] for row in examples]))
+        models[fault] = estimate_accuracies(counted[list(own)].to_numpy(float), counted["n"].to_numpy(float))
+        votes = examples.select(list(own)).to_pandas().to_numpy(float)
+        scorers[fault] = fit_scorer(features, posterior(votes, models[fault]))
     shared = spark.sparkContext.broadcast({fault: w.astype(np.float32) for fault, w in scorers.items()})
 
     @F.arrow_udf("struct<junk:double,toxic:double>")
     def score(texts: pa.Array) -> pa.Array:
         found = {fault: [] for fault in FAULTS}
-        for words, stems in _hashed(texts):
-            own = _features(words, stems)
+        for text, (words, stems) in zip(texts.to_pylist(), _hashed(texts), strict=True):
+            own, votes = _features(words, stems), dict(zip(names, _votes(text or "", words, stems, lexicon, insults), strict=True))
             for fault, weights in shared.value.items():
-                margin = (weights[own].sum() + weights[-1]) / np.sqrt(len(own) + 1)
-                found[fault].append(float(1 / (1 + np.exp(-np.clip(margin, -50, 50)))) if len(words) else float(fault == "junk"))
+                margin = weights[own].sum() / np.sqrt(max(FEW_FEATURES, len(own))) + weights[-1]
+                cast = np.array([[votes.get(name) for name in FAULTS[fault]]], dtype=float)
+                chance = max(1 / (1 + np.exp(-np.clip(margin, -50, 50))), posterior(cast, models[fault])[0])
+                found[fault].append(float(chance) if len(words) else float(fault == "junk"))
         return pa.StructArray.from_arrays([pa.array(found[f], pa.float64()) for f in FAULTS], names=list(FAULTS))
 
     scored = docs.withColumn("_scores", score("text"))
