@@ -126,15 +126,15 @@ def fit_scorer(rows: list[np.ndarray], targets: np.ndarray, rounds: int = 40, ra
     return weights
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, most_examples: int = 8_000) -> DataFrame:
+def classify_quality(docs: DataFrame, labels: DataFrame, most_examples: int = 4_000, reject_from: float = 0.75) -> DataFrame:
     """Add ``junk``, ``toxic`` (chances from 0 to 1) and ``kept`` to every row of ``docs``.
 
     ``labels`` (``doc_id``, ``quality``, ``toxic``) may be empty or hold nulls; its rows
     are one more labeller.  The accuracies of the labellers come from the votes on all
     documents.  A sample of ``most_examples`` documents, chosen by a hash of the id and
     with labelled ones first, trains the word lists and the scorer.  A document's chance of
-    a fault is the scorer's or that of its own votes, whichever is higher.  Null and empty texts
-    have no words, are junk and are not kept.  Input columns of these names are replaced.
+    a fault is the scorer's or that of its own votes, whichever is higher; from ``reject_from`` on it is not kept.
+    Null and empty texts have no words and are junk.  Input columns of these names are replaced.
     """
     spark = docs.sparkSession
     known = labels.groupBy("doc_id").agg((1 - F.min("quality")).alias("junk_label"), F.max("toxic").alias("toxic_label"))
@@ -142,16 +142,18 @@ def classify_quality(docs: DataFrame, labels: DataFrame, most_examples: int = 8_
                          .orderBy(F.col("known").desc_nulls_last(), F.xxhash64("doc_id"), "doc_id")
                          .limit(most_examples).drop("known").dropDuplicates(["doc_id"]), "sample")
 
+    chosen = materialize(docs.select("doc_id", "text").join(sample, "doc_id").select("text", "junk_label", "toxic_label"), "examples")
+
     @F.arrow_udf("struct<words:array<long>,stems:array<long>>")
-    def hashed(texts: pa.Array) -> pa.Array:
+    def distinct(texts: pa.Array) -> pa.Array:
         found = _hashed(texts)
-        lists = [pa.array([row[i].view(np.int64) for row in found], pa.list_(pa.int64())) for i in (0, 1)]
+        lists = [pa.array([np.unique(row[i]).view(np.int64) for row in found], pa.list_(pa.int64())) for i in (0, 1)]
         return pa.StructArray.from_arrays(lists, names=["words", "stems"])
 
-    chosen = materialize(docs.select("doc_id", "text").join(sample, "doc_id").select("text", hashed("text").alias("hashed"), "junk_label", "toxic_label"), "examples")
-    known_rows = chosen.filter("toxic_label is not null").select("hashed.words", "hashed.stems", "toxic_label").toArrow()
+    known_rows = chosen.filter("toxic_label is not null").select(distinct("text").alias("hashed"), "toxic_label").select("hashed.*", "toxic_label").toArrow()
     rows = list(zip(_arrays(known_rows["words"]), _arrays(known_rows["stems"]), known_rows["toxic_label"].to_pylist(), strict=True))
     lexicon = learn_lexicon(rows)
+    del known_rows, rows
     insults = np.concatenate([words for _, words, _ in hash_words(pa.array(INSULTS), True)])
 
     names = [name for fault in FAULTS.values() for name in fault if not name.endswith("_label")]
@@ -163,8 +165,14 @@ def classify_quality(docs: DataFrame, labels: DataFrame, most_examples: int = 8_
 
     voted = docs.select("doc_id", vote("text").alias("votes")).join(known, "doc_id", "left").select("votes.*", "junk_label", "toxic_label")
     counted = voted.groupBy(*voted.columns).agg(F.count("*").alias("n")).toPandas()
-    examples = chosen.select(vote("text").alias("votes"), "hashed.*", "junk_label", "toxic_label").select("votes.*", "words", "stems", "junk_label", "toxic_label").toArrow()
-    features = [_features(*both) for both in zip(_arrays(examples["words"]), _arrays(examples["stems"]), strict=True)]
+
+    @F.arrow_udf("array<int>")
+    def present(texts: pa.Array) -> pa.Array:
+        return pa.array([_features(*both) for both in _hashed(texts)], pa.list_(pa.int32()))
+
+    examples = (chosen.select(vote("text").alias("votes"), present("text").alias("features"), "junk_label", "toxic_label")
+                .select("votes.*", "features", "junk_label", "toxic_label").toArrow())
+    features = [row.values.to_numpy() for row in examples["features"]]
     models, scorers = {}, {}
     for fault, own in FAULTS.items():
         models[fault] = estimate_accuracies(counted[list(own)].to_numpy(float), counted["n"].to_numpy(float))
