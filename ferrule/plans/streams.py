@@ -9,14 +9,16 @@ checkpoint.  The registered functions run the stream over the available files
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.functions.text import lower_word_tokens, space_pieces
 from ferrule.session import scratch_path
 from ferrule.sources.tables import stream_table
-from ferrule.streaming.sinks import (append_to_table, export_folders_per_key, read_latest, read_open_aggregates,
-                                     upsert_to_table)
+from ferrule.streaming.sinks import (append_to_table, read_latest, read_open_aggregates, upsert_to_table,
+                                     write_folders_per_key)
 from ferrule.streaming.windows import epoch_millis, event_time, sliding_ending_on_ticks, tumbling
 
 # Posts arrive up to about six hours late; trips up to a week.
@@ -93,10 +95,10 @@ def post_stream_word_count(spark: SparkSession, base_dir: str, seconds: int = 10
     kept = filter_posts(post_stream(spark, base_dir))
     counts = _flatten_window(windowed_word_counts(kept, tumbling("ts", seconds)))
     counts = counts.withColumn("window_end_ms", epoch_millis("window_end"))
-    export = export_folders_per_key(f"{table}-by-window", "window_end_ms", ["word", "n"])
-    upsert_to_table(counts, table, ckpt, export=export)
+    upsert_to_table(counts, table, ckpt)
     latest = read_latest(spark, table, ["window_start", "window_end", "word"],
                          "window_start timestamp, window_end timestamp, word string, n bigint, window_end_ms bigint")
+    write_folders_per_key(latest, f"{table}-by-window", "window_end_ms", ["word", "n"])
     return latest.select("window_start", "window_end", "word", "n")
 
 
@@ -179,14 +181,16 @@ def post_stream_window_join(spark: SparkSession, base_dir: str, length: int = 10
     """Join two sliding windows of the post stream on user handle where windows end together.
 
     Both sides are watermarked streams; joining on the window itself lets Spark drop join
-    state once the watermark passes a window's end.
+    state once the watermark passes a window's end.  Only ends that both slides share can
+    meet, so both sides slide by their least common multiple.
     """
+    slide = math.lcm(left_slide, right_slide)
     table, ckpt = _run_dirs(spark, "post-stream-window-join")
     left = post_stream(spark, base_dir).select(
-        sliding_ending_on_ticks("ts", length, left_slide).alias("window"), "user_handle",
+        sliding_ending_on_ticks("ts", length, slide).alias("window"), "user_handle",
         F.col("post_id").alias("left_post_id"))
     right = post_stream(spark, base_dir).select(
-        sliding_ending_on_ticks("ts", length, right_slide).alias("window"), "user_handle",
+        sliding_ending_on_ticks("ts", length, slide).alias("window"), "user_handle",
         F.col("post_id").alias("right_post_id"))
     joined = left.join(right, on=["window", "user_handle"], how="inner")
     out = joined.select(F.col("window.end").alias("window_end"), "user_handle", "left_post_id", "right_post_id")
@@ -219,12 +223,15 @@ POST_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM feed_posts"
 
 
 def line_stream_word_count(spark: SparkSession, base_dir: str, seconds: int = 3, show_rows: int = 5) -> DataFrame:
-    """Word counts per 3-second window of arrival time over the lines of arriving files."""
+    """Word counts per 3-second window of arrival time over the lines of arriving files.
+
+    Files may come in another order than their posts, as late as posts themselves may.
+    """
     _utc(spark)
     table, ckpt = _run_dirs(spark, "line-stream-word-count")
     posts = stream_table(spark, base_dir, "feed_posts")
     lines = (posts.select(event_time("received_at").alias("ts"), F.explode(F.split("text", "\n")).alias("line"))
-             .withWatermark("ts", "1 minute"))
+             .withWatermark("ts", POST_LATENESS))
     words = lines.select(tumbling("ts", seconds).alias("window"), F.explode(space_pieces("line")).alias("word"))
     counts = _flatten_window(words.groupBy("window", "word").agg(F.count(F.lit(1)).alias("n")))
     upsert_to_table(counts, table, ckpt, show_rows=show_rows)

@@ -11,7 +11,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +49,21 @@ def _start(writer, spark: SparkSession, available_now: bool):
         query = writer.start()
         if available_now:
             query.awaitTermination()
+            _refuse_dropped_rows(query)
     return query
 
 
+def _refuse_dropped_rows(query) -> None:
+    """Fail if a finished run lost rows that came later than its watermark allows.
+
+    De-duplication is exempt: what it drops so late are copies delivered again.
+    """
+    late = sum(int(state["numRowsDroppedByWatermark"]) for progress in query.recentProgress
+               for state in progress["stateOperators"] if not state["operatorName"].startswith("dedupe"))
+    if late:
+        raise RuntimeError(f"{late} rows arrived later than the watermark allows and were dropped; use a longer delay")
+
+
 def append_to_table(stream: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),
                     available_now: bool = True):
     """Append a stream's rows to a Parquet table; returns the finished (or running) query."""
@@ -63,20 +75,15 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str, partition_by:
 
 
 def upsert_to_table(stream: DataFrame, path: str, checkpoint: str, show_rows: int = 0,
-                    export: Callable[[DataFrame, int], None] | None = None,
                     available_now: bool = True):
     """Write each micro-batch's updated aggregate rows to ``<path>/batch=<id>``.
 
     A batch replayed after a restart overwrites its own folder, so nothing is repeated.
-    ``export(batch_rows, batch_id)`` may write the same rows in another layout; it must
-    be idempotent per batch id too.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = persist_adaptive(batch)
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-        if export is not None:
-            export(batch, batch_id)
         if show_rows:
             head = batch.limit(show_rows).collect()
             print(f"batch {batch_id}: {[tuple(r) for r in head]}", file=sys.stderr)
@@ -87,19 +94,13 @@ def upsert_to_table(stream: DataFrame, path: str, checkpoint: str, show_rows: in
     return _start(writer, stream.sparkSession, available_now)
 
 
-def export_folders_per_key(path: str, key: str, fields: Sequence[str], sep: str = "\t"):
-    """An ``export`` for :func:`upsert_to_table`: one folder per value of ``key``.
+def write_folders_per_key(rows: DataFrame, path: str, key: str, fields: Sequence[str], sep: str = "\t") -> None:
+    """Write ``fields`` as text lines to one folder, ``<path>/<key>=<value>/``, per value of ``key``.
 
-    Each batch writes ``<path>/batch=<id>/<key>=<value>/`` holding ``fields`` joined by
-    ``sep`` as text lines; rows are clustered by key so each folder is one file.
+    Writing again replaces the folders of the keys in ``rows`` and leaves the others.
     """
-
-    def export(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.repartition(F.col(key)).select(
-            key, F.concat_ws(sep, *[F.col(f).cast("string") for f in fields]).alias("value"))
-        lines.write.mode("overwrite").partitionBy(key).text(f"{path}/batch={batch_id}")
-
-    return export
+    lines = rows.repartition(F.col(key)).select(key, F.concat_ws(sep, *[F.col(f).cast("string") for f in fields]).alias("value"))
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).text(path)
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:

@@ -98,12 +98,12 @@ def test_intersect_by_key(spark):
 
 
 def test_mutual_friends_golden(spark):
-    adjacency = [(1, [2, 3, 4]), (2, [1, 3, 4, 5]), (3, [1, 2, 4, 5]), (4, [1, 2, 3, 5]), (5, [2, 3, 4]),
-                 (6, [1]), (3, [3, 3]), (7, None)]
+    adjacency = [(10, [11, 14]), (11, [10, 12, 14]), (12, [11, 13, 14]), (13, [12, 14]), (14, [10, 11, 12, 13]),
+                 (15, [10]), (12, [12, 12]), (16, None)]
     df = spark.createDataFrame(adjacency, "user_id bigint, friend_ids array<bigint>")
     got = {(r.user_a, r.user_b): r.mutual for r in mutual_friends(mutual_pairs(df)).collect()}
-    assert got == {(1, 2): [3, 4], (1, 3): [2, 4], (1, 4): [2, 3], (2, 3): [1, 4, 5], (2, 4): [1, 3, 5],
-                   (2, 5): [3, 4], (3, 4): [1, 2, 5], (3, 5): [2, 4], (4, 5): [2, 3]}
+    assert got == {(10, 11): [14], (10, 14): [11], (11, 12): [14], (11, 14): [10, 12], (12, 13): [14],
+                   (12, 14): [11, 13], (13, 14): [12]}
 
 
 def test_matrix_multiply_matches_numpy(spark):

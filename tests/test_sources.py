@@ -19,12 +19,12 @@ def _write(path, text):
 
 def test_adjacency_both_layouts(spark):
     tab = scratch_path(spark, "adj-tab")
-    _write(tab, "1\t2,3,4\n2\t1,3,4,5,\n\n3\t\n")
+    _write(tab, "70\t8,91\n8\t70,15,\n\n15\t\n")
     spaces = scratch_path(spark, "adj-space")
-    _write(spaces, "1 2 3 4\n2 1 3 4 5\n\n3\n")
+    _write(spaces, "70 8 91\n8 70 15\n\n15\n")
     for path, sep, item in [(tab, "\t", ","), (spaces, " ", " ")]:
         got = {r.id: r.neighbors for r in read_adjacency(spark, path, sep, item).collect()}
-        assert got == {1: [2, 3, 4], 2: [1, 3, 4, 5], 3: []}
+        assert got == {70: [8, 91], 8: [70, 15], 15: []}
 
 
 def test_malformed_records_are_split_off(spark):

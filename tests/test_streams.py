@@ -91,3 +91,39 @@ def test_console_sink_runs_over_all_rows(spark, small_dir):
     query = to_console(stream_table(spark, small_dir, "cup_editions").select("year"), rows=3)
     seen = sum(p["numInputRows"] for p in query.recentProgress)
     assert seen == read_table(spark, small_dir, "cup_editions").count()
+
+
+def test_late_files_count_and_each_window_has_one_folder(spark):
+    import datetime as dt
+    import glob
+
+    # made-up posts: three files of one window, the second delivered an hour out of order
+    base = scratch_path(spark, "posts")
+    os.makedirs(f"{base}/feed_posts.parquet")
+    at = dt.datetime(2026, 1, 5, 9, 0, 1)
+    for i, shift in enumerate((0, -3600, 1)):
+        when = at + dt.timedelta(seconds=shift)
+        rows = [(i, when, when, "en", "h", f"train {i}", None)]
+        spark.createDataFrame(rows, "post_id long, created_at timestamp_ntz, received_at timestamp_ntz, lang string, "
+                              "user_handle string, text string, retweet_of long").write.mode("append").parquet(f"{base}/feed_posts.parquet")
+    assert sum(r.n for r in streams.line_stream_word_count(spark, base).collect()) == 6
+    before = set(glob.glob(f"{os.path.dirname(base)}/post-stream-word-count-*".replace("file:", "")))
+    counts = {(r.window_start, r.word): r.n for r in streams.post_stream_word_count(spark, base).collect()}
+    assert len(counts) == 5 and sum(counts.values()) == 6
+    (run,) = set(glob.glob(f"{os.path.dirname(base)}/post-stream-word-count-*".replace("file:", ""))) - before
+    assert len(glob.glob(f"{run}/table-by-window/window_end_ms=*")) == 2
+
+
+def test_rows_behind_the_watermark_are_an_error(spark):
+    import pytest
+
+    land, table, ckpt = (scratch_path(spark, n) for n in ("late", "late-table", "late-checkpoint"))
+    for hour in (20, 10, 1):
+        spark.sql(f"SELECT timestamp'2026-01-05 {hour:02}:00:00' AS ts, 'a' AS word").write.mode("append").parquet(land)
+        stream = spark.readStream.schema("ts timestamp, word string").parquet(land).withWatermark("ts", "1 hour")
+        counts = stream.groupBy(streams.tumbling("ts", 10).alias("window"), "word").count()
+        if hour == 20:
+            upsert_to_table(counts, table, ckpt)
+        else:
+            with pytest.raises(RuntimeError, match="later than the watermark"):
+                upsert_to_table(counts, table, ckpt)

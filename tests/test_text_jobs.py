@@ -23,11 +23,11 @@ def _file(spark, label, text):
 def test_cup_editions_drop_null_marker(spark):
     # made-up editions
     path = _file(spark, "cups", "year,country,winner,runners_up,third,fourth,goals_scored,qualified_teams,"
-                 "matches_played,attendance\n1930,Ruvia,Ruvia,B,C,D,70,13,18,590.549\n"
-                 "2030,Tarsa,,,,,NULL,48,104,\n1934,Éllo,Éllo,B,C,D,70,16,17,1.045.246\n")
+                 "matches_played,attendance\n1962,Ostrel,Dunmark,B,C,D,41,9,12,318.027\n"
+                 "2042,Tarsa,,,,,NULL,20,33,\n1966,Éllo,Querra,B,C,D,58,11,19,2.110.904\n")
     got = sorted(tuple(r) for r in cup_editions_from_text(spark, path).collect())
-    assert got == [(1930, "Ruvia", "Ruvia", 70, 18, "590.549", 590549),
-                   (1934, "Éllo", "Éllo", 70, 17, "1.045.246", 1045246)]
+    assert got == [(1962, "Ostrel", "Dunmark", 41, 12, "318.027", 318027),
+                   (1966, "Éllo", "Querra", 58, 19, "2.110.904", 2110904)]
 
 
 def test_matches_typed_from_text_keeps_spaces_and_quotes(spark):
@@ -35,13 +35,13 @@ def test_matches_typed_from_text_keeps_spaces_and_quotes(spark):
               "away_team_name,win_conditions,attendance,half_time_home_goals,half_time_away_goals,referee,"
               "assistant1,assistant2,round_id,home_team_initials,away_team_initials\n")
     # made-up matches: a leftover markup prefix, outer spaces, an empty attendance
-    rows = ('1,1930,1930-07-13T15:00:00,Group A,S,C,"rn"">Ruvia",4,1," Tarsa ", ,4444,3,0,R,A1,A2,201,RUV,TAR\n'
-            '2,1930,1930-07-14T15:00:00,Final,S,C,Ruvia,2,2,Tarsa, ,,1,1,R,A1,A2,202,RUV,TAR\n')
+    rows = ('1,1962,1962-03-02T11:30:00,Group C,S,C,"rn"">Ostrel",7,5," Tarsa ", ,8261,2,4,R,A1,A2,17,OST,TAR\n'
+            '2,1962,1962-03-09T18:45:00,Final,S,C,Ostrel,0,6,Tarsa, ,,0,3,R,A1,A2,18,OST,TAR\n')
     path = _file(spark, "matches", header + rows)
     got = sorted(tuple(r) for r in matches_typed_from_text(spark, path).collect())
-    assert [r[4] for r in got] == ['rn">Ruvia', "Ruvia"]
+    assert [r[4] for r in got] == ['rn">Ostrel', "Ostrel"]
     assert [r[7] for r in got] == [" Tarsa ", "Tarsa"]
-    assert [r[8] for r in got] == [4444, None]
+    assert [r[8] for r in got] == [8261, None]
 
 
 def test_survey_ingest_discards_malformed(spark, capsys):
@@ -67,6 +67,16 @@ def test_station_graph_export_round_trip(spark):
     assert got == [("Alpha", 1, 37.1, -122.25, 15, "Town", "8/6/2013"), ("Beta", 2, None, None, None, "Town", "2013-08-06")]
 
 
+def test_written_csv_keeps_outer_spaces_and_quotes(spark):
+    from ferrule.sources.csv import write_csv
+
+    rows = [(" Alpha ", 'say "x", y'), ("Beta", " ")]
+    path = scratch_path(spark, "spaces")
+    write_csv(spark.createDataFrame(rows, "name string, note string"), path)
+    back = spark.read.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    assert sorted(tuple(r) for r in back.collect()) == rows
+
+
 def test_mutual_friends_from_adjacency_text(spark):
     path = _file(spark, "adjacency", "1\t2,3\n2\t1,3\n3\t1,2,4\n4\t\n")
     got = {(r.user_a, r.user_b): r.mutual for r in mutual_friends_from_text(spark, path).collect()}
@@ -84,12 +94,12 @@ def test_car_specs_and_catalog(spark):
               "engine_location,wheel_base,length,width,height,curb_weight,engine_type,num_of_cylinders,"
               "engine_size,fuel_system,bore,stroke,compression_ratio,horsepower,peak_rpm,city_mpg,highway_mpg,price\n")
     # made-up cars
-    rows = ("3,?,alfa,gas,std,two,convertible,rwd,front,88.6,168.8,64.1,48.8,2548,dohc,four,130,mpfi,3.47,2.68,"
-            "9.0,111,5000,21,27,13495\n1,158,audi,gas,std,four,sedan,fwd,front,105.8,192.7,71.4,55.7,2844,ohc,"
-            "five,136,mpfi,3.19,3.40,8.5,110,5500,19,25,1e4\n")
+    rows = ("2,?,brivo,gas,turbo,two,wagon,4wd,rear,91.3,155.5,60.2,50.7,1999,rotor,three,101,2bbl,2.75,3.05,"
+            "7.2,83,4321,33,41,7777\n0,97,corda,diesel,std,four,hatchback,fwd,front,99.9,177.1,66.6,52.3,2345,ohv,"
+            "six,149,idi,3.33,3.66,21.0,71,4040,28,36,1e4\n")
     path = _file(spark, "cars", header + rows)
     got = sorted(tuple(r) for r in car_specs_from_text(spark, path).collect())
-    assert got[0][:8] == ("alfa", "two", None, 3.47, 2.68, 111, 5000, 13495)
-    assert got[1][:8] == ("audi", "four", 158, 3.19, 3.4, 110, 5500, None)
+    assert got[0][:8] == ("brivo", "two", None, 2.75, 3.05, 83, 4321, 7777)
+    assert got[1][:8] == ("corda", "four", 97, 3.33, 3.66, 71, 4040, None)
     desc = car_catalog_from_text(spark, path).collect()
     assert len(desc) == 26 and desc[0].col_name == "symboling" and desc[0].data_type == "int"
