@@ -34,12 +34,12 @@ class Test(NamedTuple):
         return F.col(self.name) > self.bound if self.above else F.col(self.name) <= self.bound
 
 
-SHARES: dict[str, Column] = {
-    "symbols_per_word": F.try_divide("n_symbols", "n_words"),
-    "repeated_share": F.try_divide("n_repeat_words", "n_words"),
-    "capital_share": F.try_divide("n_capitals", "word_chars"),
-    "chars_per_word": F.try_divide("word_chars", "n_words"),
-    "repeated_lines_share": F.try_divide("n_dup_lines", "n_lines"),
+SHARES = {
+    "symbols_per_word": ("n_symbols", "n_words"),
+    "repeated_share": ("n_repeat_words", "n_words"),
+    "capital_share": ("n_capitals", "word_chars"),
+    "chars_per_word": ("word_chars", "n_words"),
+    "repeated_lines_share": ("n_dup_lines", "n_lines"),
 }
 
 
@@ -152,7 +152,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000)
     in repeated windows), ``rule`` (the first learned rule that it meets) and ``kept``.
     Null and empty texts have no words and fail.
     """
-    facts = materialize(text_statistics(docs).withColumns(SHARES), "statistics")
+    facts = materialize(text_statistics(docs).withColumns({name: F.try_divide(*parts) for name, parts in SHARES.items()}), "statistics")
     known = (facts.join(labels.filter("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id")
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels))
     rules = learn_rules([tuple(row) for row in known.select(*SHARES, "quality").collect()], list(SHARES))

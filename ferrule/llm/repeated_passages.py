@@ -62,7 +62,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """Remove from ``text`` every passage that an earlier document (by ``doc_id``) holds.
 
     A passage is a run of recurring lines with at least ``min_words`` words; shorter ones,
-    such as a common heading or license line, stay.  Returns every input row with its
+    such as a common heading or license line, stay, and so do very short lines at the edge
+    of a passage.  Returns every input row with its
     columns; ``text`` is shortened, and ``removed_words`` is added (after dropping an
     input column of that name).  All other characters of the text stay as they are.  Null and empty texts are
     returned as they came.  Repeated rows, with the same id and text, count as one
