@@ -31,8 +31,8 @@ def _recurring_chunks(docs: DataFrame, min_words: int) -> DataFrame:
     """For each document, the chunks that occur more than once, in runs of ``min_words``
     or more: first and last line, and whether this is the chunk's first occurrence."""
     hashed = F.filter(F.transform(_lines(F.col("text")), lambda line, i: F.struct(
-        i.alias("at"), F.regexp_count(line, F.lit(WORD)).alias("words"),
-        F.when(F.length(line) >= SHORT_LINE, F.xxhash64(F.trim(F.translate(line, "\n", " ")))).alias("hash"))),
+        i.alias("at"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words"),
+        F.when(F.length(line) >= SHORT_LINE, F.xxhash64(F.btrim(line, F.lit(" \n")))).alias("hash"))),
         lambda line: line["hash"].isNotNull())
     lines = materialize(docs.select(*document_key(F.col("doc_id"), F.col("text")), hashed.alias("lines"))
                         .groupBy(*KEY).agg(F.any_value("lines").alias("lines")), "lines")
@@ -74,13 +74,14 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     whole = docs.select(*document_key(F.col("doc_id"), F.col("text")), F.struct(*docs.columns).alias("doc"))
     cut = materialize(whole.join(spans, KEY, "left").select(
         *KEY, F.col("doc").withField("text", F.when(F.col("doc.text").isNotNull(), F.lit(""))).alias("doc"),
-        _lines(F.col("doc.text")).alias("lines"), "spans"), "cut-texts")
+        F.when(F.col("spans").isNull(), F.array(F.coalesce("doc.text", F.lit("")))).otherwise(_lines(F.col("doc.text"))).alias("lines"),
+        "spans"), "cut-texts")
 
     def content(span: Column) -> Column:
         return F.array_join(F.slice("lines", span["first"] + 1, span["last"] - span["first"] + 1), "")
 
     passages = cut.select(*KEY, "lines", F.explode("spans").alias("span")).select(
-        *KEY, "span.*", F.trim(F.translate(content(F.col("span")), "\n", " ")).alias("bytes"))
+        *KEY, "span.*", F.btrim(content(F.col("span")), F.lit(" \n")).alias("bytes"))
     originals = passages.filter("is_origin").select("name", F.col("bytes").alias("original")).dropDuplicates(["name"])
     others = materialize(passages.filter("not is_origin").join(originals, "name", "left")
                          .filter(~F.col("bytes").eqNullSafe(F.col("original")))
