@@ -194,7 +194,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, most_examples: int = 4_
 
     scored = docs.withColumn("_scores", score("text"))
     return (scored.withColumns({fault: F.col("_scores")[fault] for fault in FAULTS}).drop("_scores")
-            .withColumn("kept", (F.col("junk") < 0.5) & (F.col("toxic") < 0.5)))
+            .withColumn("kept", (F.col("junk") < reject_from) & (F.col("toxic") < reject_from)))
 
 
 def documents_by_quality(spark: SparkSession, base_dir: str) -> DataFrame:
