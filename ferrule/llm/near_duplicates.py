@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -82,18 +83,20 @@ def _describe(width: int, trees: int):
     return run
 
 
-def _branch_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _branch_on(steps: int):
     """Take the sets of large nodes further down, the deeper the larger the node is."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        tokens = np.stack(batch.column("tokens").to_numpy(zero_copy_only=False))
-        nodes = batch.column("node").to_numpy().view(np.uint64).copy()
-        levels = np.ceil(4 * np.log2(batch.column("members").to_numpy() / SMALL_NODE) + 1).astype(int)
-        for n in np.unique(levels):
-            rows = np.flatnonzero(levels == n)
-            nodes[rows] = _branch(tokens, rows, nodes[rows], int(n), False)[1]
-        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(nodes.view(np.int64))], names=["key", "node"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            tokens = np.stack(batch.column("tokens").to_numpy(zero_copy_only=False))
+            nodes = batch.column("node").to_numpy().view(np.uint64).copy()
+            levels = steps * np.ceil(4 * np.log2(batch.column("members").to_numpy() / SMALL_NODE) + 1).astype(int)
+            for n in np.unique(levels):
+                rows = np.flatnonzero(levels == n)
+                nodes[rows] = _branch(tokens, rows, nodes[rows], int(n), False)[1]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(nodes.view(np.int64))], names=["key", "node"])
+    return run
 
 
 def _pairs_in_small_nodes(members: DataFrame) -> DataFrame:
@@ -114,10 +117,14 @@ def _links_to_typical(members: DataFrame) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a < b`` of sets that meet in a node and whose minwise tokens look similar."""
+    """Pairs ``a < b`` of sets that meet in a node and whose minwise tokens look similar.
+
+    Sets with equal minwise tokens never part.  In a large node the first of them goes on
+    for all, paired with each, so that branching ends once every node is small.
+    """
     tokens = sets.select("key", "tokens")
     members, found = sets.select("key", F.explode("nodes").alias("node")), None
-    for _ in range(5):
+    for depth in count():
         counts = members.groupBy("node").agg(F.count("*").alias("members")).filter("members > 1")
         shared = materialize(members.join(counts, "node"), "nodes")
         pairs = _pairs_in_small_nodes(shared.filter(F.col("members") <= SMALL_NODE))
@@ -125,8 +132,12 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
         more = not large.isEmpty()
         if more:
             large = materialize(large.join(tokens, "key"), "large-nodes")
-            pairs = pairs.unionByName(_links_to_typical(large))
-            members = large.mapInArrow(_branch_on, "key long, node long")
+            row = F.xxhash64("tokens").alias("row")
+            equal = large.select("*", row).join(large.groupBy(row).agg(F.min("key").alias("first")), "row")
+            pairs = (pairs.unionByName(_links_to_typical(large))
+                     .unionByName(equal.filter("key <> first").select(F.col("key").alias("a"), F.col("first").alias("b"))))
+            members = (equal.filter("key = first").select("key", "node", "members", "tokens")
+                       .mapInArrow(_branch_on(4 ** max(0, depth - 3)), "key long, node long"))
         found = pairs if found is None else found.unionByName(pairs)
         if not more:
             break

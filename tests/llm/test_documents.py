@@ -60,6 +60,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_many_texts_that_differ_in_one_word_are_one_group(spark):
+    words = _prose(7, 1500).split()
+    texts = [(i, " ".join([*words[:i * 7], f"x{i}", *words[i * 7 + 1:]])) for i in range(150)]
+    assert {r.component_id for r in near_duplicates(_docs(spark, [*texts, (500, _prose(8))])).collect()} == {0, 500}
+
+
+def test_labels_and_threshold_decide_what_is_rejected(spark):
+    texts = [(i, _prose(i)) for i in range(60)] + [(100 + i, _prose(i).replace(" ", "*** ")) for i in range(20)]
+    labels = spark.createDataFrame([(i, int(i < 100), 0) for i, _ in texts], "doc_id long, quality int, toxic int")
+    rows = classify_quality(_docs(spark, texts), labels, reject_from=0.6).collect()
+    assert all(r.kept == (max(r.junk, r.toxic) < 0.6) for r in rows) and {r.kept for r in rows} == {True, False}
+
+
 def test_a_repeated_passage_stays_once_and_the_rest_is_untouched(spark):
     passage = "\n".join(_prose(100 + i, 18) for i in range(4))
     texts = [(i, f"{_prose(i)}.\n{passage}\n{_prose(50 + i)}") for i in range(4)] + [(10, _prose(10)), *ODD]
