@@ -16,6 +16,8 @@ from ferrule.sources.tables import read_table
 CLUSTER_FEATURES = ["admission_type_id", "discharge_disposition_id", "admission_source_id",
                     "time_in_hospital", "num_lab_procedures"]
 
+MAX_ITER = 200
+
 
 def _encounters(spark: SparkSession, base_dir: str, columns) -> DataFrame:
     """One row per encounter: copies are identical rows, so a hash ``distinct`` of the
@@ -61,7 +63,9 @@ def _kmeans(spark: SparkSession, base_dir: str, k: int, seed: int):
     enc = _encounters(spark, base_dir, CLUSTER_FEATURES).select(
         "encounter_id", *[F.col(c).cast("double").alias(c) for c in CLUSTER_FEATURES])
     points = persist_adaptive(assemble(enc, CLUSTER_FEATURES))
-    model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0, featuresCol="features").fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=MAX_ITER, tol=0.0, featuresCol="features").fit(points)
+    if model.summary.numIter >= MAX_ITER:
+        raise RuntimeError(f"k-means did not converge in {MAX_ITER} iterations")
     return model, points
 
 

@@ -96,9 +96,15 @@ def test_linear_regression_near_optimum(spark, mid_dir):
 
 def test_regression_summary_exact(spark, mid_dir):
     row = cars.car_regression_summary(spark, mid_dir).first()
-    assert 1 <= row.iterations <= 11
-    assert row.rmse >= 0 and row.r2 <= 1
-    assert row.n == read_table(spark, mid_dir, "car_specs").count()
+    terms = {r.term: r.value for r in cars.car_linear_regression(spark, mid_dir).collect()}
+    rows = cars.car_regression_residuals(spark, mid_dir).toPandas()
+    base = rows["wheel_base"]
+    resid = base - terms["intercept"] - sum(rows[f] * terms[f] for f in cars.BODY_FEATURES)
+    assert np.allclose(rows["residual"], resid) and np.allclose(rows["prediction"], base - resid)
+    assert 1 <= row.iterations <= 10
+    assert row.rmse == pytest.approx(np.sqrt((resid ** 2).mean()))
+    assert row.r2 == pytest.approx(1 - (resid ** 2).sum() / ((base - base.mean()) ** 2).sum())
+    assert row.n == len(rows) == read_table(spark, mid_dir, "car_specs").count()
 
 
 def test_multinomial_has_two_classes(spark, mid_dir):
