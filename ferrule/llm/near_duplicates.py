@@ -197,7 +197,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tre
     pairs = materialize(_candidates(sets, threshold), "pairs")
 
     paired = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
-    sample = sets.join(paired, "key", "left_semi").select("key", F.col("sample.doc_id").alias("sample_id"), F.col("sample.text_key").alias("sample_text"))
+    sample = materialize(sets.join(paired, "key", "left_semi").select(  # of known size, so that a small one spares the texts a shuffle
+        "key", F.col("sample.doc_id").alias("sample_id"), F.col("sample.text_key").alias("sample_text")), "samples")
     texts = docs.select("doc_id", "text").join(sample, F.col("doc_id").eqNullSafe(F.col("sample_id"))
                                                & (F.xxhash64("text") == F.col("sample_text"))).select("key", "text")
     shingles = materialize(texts.mapInArrow(_full_sets(width), "key long, shingles array<long>").dropDuplicates(["key"]), "shingles")
