@@ -1,15 +1,16 @@
 """Language-model scores of documents by masked pseudo-likelihood.
 
 Every word is predicted from the words on both sides of it, and the log-probabilities
-are added up.  Words fall into a fixed number of hashed tokens, and tokens into classes
-of about equal frequency.  A small network reads the classes of both neighbours and
-predicts the class between them; a token's share of its class does the rest.  Spark
-counts all class triples of the corpus, which is everything the network needs to train.
+are added up.  Spark counts every distinct word of the corpus and sorts the words into
+classes of about equal frequency.  A small network reads the classes of both neighbours
+and predicts the class between them; a word's own share of its class does the rest.  The
+table of words grows with the corpus and stays in Spark; only the class triples that the
+network learns from, and its weights, are of fixed size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +18,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.llm.tokens import hash_words
-from ferrule.sources.tables import read_table
+from ferrule.sources.tables import materialize, read_table
 
-TOKENS = 1 << 16
 CLASSES = 128
 OWN_CLASS = 80
 EDGE = 0
+LEVELS_PER_OCTAVE = 64
+BLOCK_WORDS = 1 << 20
 
 
-def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for _, words, bounds in hash_words(texts):
-        yield (words % np.uint64(TOKENS)).astype(np.int64), bounds
+def _row(**lists: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists.values()], names=list(lists))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for about ``BLOCK_WORDS`` words of text: the distinct ones, and which stands where."""
+    for batch in batches:
+        first, words, sizes = 0, [], []
+        for row, hashes, bounds in hash_words(batch.column("text")):
+            words.append(hashes)
+            sizes.append(np.diff(bounds))
+            end = row + len(bounds) - 1
+            if sum(map(len, words)) >= BLOCK_WORDS or end == batch.num_rows:
+                held, places, times = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+                yield _row(doc_ids=batch.column("doc_id").slice(first, end - first), sizes=pa.array(np.concatenate(sizes), pa.int64()),
+                           words=pa.array(held.view(np.int64)), times=pa.array(times, pa.int64()), places=pa.array(places, pa.int32()))
+                first, words, sizes = end, [], []
+
+
+def word_classes(words: DataFrame) -> DataFrame:
+    """Add to ``words`` (``word``, ``times``) the ``class`` of each and the log of its ``share`` of that class.
+
+    The most frequent words have a class of their own; the others fill the rest, from
+    frequent to rare, with about equal weight.  Words of about equal frequency are spread
+    by their hash.
+    """
+    spark = words.sparkSession
+    top = [(r.word, i) for i, r in enumerate(words.orderBy(F.desc("times"), "word").limit(OWN_CLASS).collect(), 1)]
+    own = F.broadcast(spark.createDataFrame(top, "word long, own int"))
+    level = F.floor(F.log2("times") * LEVELS_PER_OCTAVE).cast("int")
+    ranked = words.join(own, "word", "left").withColumn("level", level)
+    levels = ranked.filter("own is null").groupBy("level").agg(F.sum("times").alias("mass")).orderBy(F.desc("level")).collect()
+    total, before, starts = sum(r.mass for r in levels), 0, []
+    for r in levels:
+        starts.append((r.level, before / total, r.mass / total))
+        before += r.mass
+    shared = CLASSES - OWN_CLASS - 1
+    at = F.col("start") + F.col("part") * F.pmod(F.xxhash64("word"), F.lit(1 << 20)) / (1 << 20)
+    classed = (ranked.join(F.broadcast(spark.createDataFrame(starts, "level int, start double, part double")), "level", "left")
+               .select("word", "times", F.coalesce("own", OWN_CLASS + 1 + F.least(F.floor(at * shared), F.lit(shared - 1))).cast("int").alias("class")))
+    weights = F.broadcast(classed.groupBy("class").agg(F.sum("times").alias("weight")))
+    return classed.join(weights, "class").select("word", "times", "class", F.log(F.col("times") / F.col("weight")).alias("share"))
 
 
 def _triples(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -38,36 +79,39 @@ def _triples(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (left * CLASSES + right) * CLASSES + classes
 
 
-def _totals(texts: DataFrame, size: int, number: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Count numbers below ``size`` over all texts: in each task first, then overall."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for batch in batches:
-            for tokens, bounds in _tokens(batch.column(0)):
-                found, times = np.unique(number(tokens, bounds), return_counts=True)
-                counts[found] += times
-        held = np.flatnonzero(counts)
-        for part in np.array_split(held, len(held) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["number", "times"])
-    table = texts.mapInArrow(count, "number long, times long").groupBy("number").agg(F.sum("times").alias("times")).toArrow()
-    counts = np.zeros(size, np.int64)
-    counts[table["number"].to_numpy()] = table["times"].to_numpy()
-    return counts
-
-
-def token_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each token, and the log of its share of the class.
-
-    The most frequent tokens have a class of their own; the others fill the rest, from
-    frequent to rare, with about equal weight.  Unseen tokens count as seen once.
-    """
-    weight = counts + 1.0
-    order = np.argsort(-weight, kind="stable")
-    mass = np.cumsum(weight[order[OWN_CLASS:]])
-    classes = np.empty(len(counts), np.int64)
-    classes[order[:OWN_CLASS]] = np.arange(1, OWN_CLASS + 1)
-    classes[order[OWN_CLASS:]] = OWN_CLASS + 1 + np.minimum((mass / mass[-1] * (CLASSES - OWN_CLASS - 1)).astype(np.int64), CLASSES - OWN_CLASS - 2)
-    return classes, np.log(weight / np.bincount(classes, weight, CLASSES)[classes])
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.diff(np.append(0, np.cumsum(values, dtype=float))[bounds])
+
+
+def _lists(batch: pa.RecordBatch, *names: str) -> Iterator[list[pa.Array]]:
+    for i in range(batch.num_rows):
+        yield [batch.column(name)[i].values for name in names]
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the words of each block by their triples, and add up their shares by document."""
+    for batch in batches:
+        for doc_ids, sizes, places, at, own_class, own_share in _lists(batch, "doc_ids", "sizes", "places", "at", "class", "share"):
+            bounds = np.append(0, np.cumsum(sizes.to_numpy()))
+            classes, share = np.zeros(0, np.int64), np.zeros(0)
+            if at is not None:
+                at = at.to_numpy()
+                classes, share = np.zeros(len(at), np.int64), np.zeros(len(at))
+                classes[at], share[at] = own_class.to_numpy(), own_share.to_numpy()
+            places = places.to_numpy()
+            yield _row(doc_ids=doc_ids, sizes=sizes, shares=pa.array(_sums(share[places], bounds)),
+                       triples=pa.array(_triples(classes[places], bounds), pa.int32()))
+
+
+def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(CLASSES ** 3, np.int64)
+    for batch in batches:
+        for (triples,) in _lists(batch, "triples"):
+            found, times = np.unique(triples.to_numpy(), return_counts=True)
+            counts[found] += times
+    held = np.flatnonzero(counts)
+    for part in np.array_split(held, len(held) // 100_000 + 1):
+        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["number", "times"])
 
 
 def train_window_network(triples: np.ndarray, width: int = 32, rounds: int = 150, rate: float = 0.05, seed: int = 3) -> np.ndarray:
@@ -108,25 +152,33 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens``, ``log_likelihood`` (the sum over its words) and
     ``mean_log_likelihood``.  Null and empty texts have no words, a sum of 0 and a null
-    mean.  What the driver holds is of fixed size, whatever the corpus.
+    mean.  What the driver holds is of fixed size, whatever the corpus; the counts of
+    words are not.
     """
-    spark, texts = docs.sparkSession, docs.select("text")
-    classes, share = token_classes(_totals(texts, TOKENS, lambda tokens, bounds: tokens))
-    triples = _totals(texts, CLASSES ** 3, lambda tokens, bounds: _triples(classes[tokens], bounds))
-    chances = train_window_network(triples.reshape(CLASSES, CLASSES, CLASSES)).ravel()
-    model = spark.sparkContext.broadcast((classes, share.astype(np.float32), chances))
+    spark = docs.sparkSession
+    blocks = materialize(docs.select("doc_id", "text").mapInArrow(
+        _blocks, "doc_ids array<long>, sizes array<long>, words array<long>, times array<long>, places array<int>")
+        .withColumn("block", F.monotonically_increasing_id()), "word-blocks")
+    words = materialize(blocks.select(F.explode(F.arrays_zip("words", "times")).alias("held"))
+                        .groupBy(F.col("held.words").alias("word")).agg(F.sum("held.times").alias("times")), "words")
+    found = (blocks.select("block", F.posexplode("words").alias("at", "word")).join(word_classes(words), "word")
+             .groupBy("block").agg(*[F.collect_list(F.col(name).cast(kind)).alias(name) for name, kind in (("at", "int"), ("class", "tinyint"), ("share", "float"))]))
+    numbered = materialize(blocks.select("block", "doc_ids", "sizes", "places").join(found, "block", "left").mapInArrow(
+        _numbered, "doc_ids array<long>, sizes array<long>, shares array<double>, triples array<int>"), "numbered-words")
+
+    table = (numbered.select("triples").mapInArrow(_count_triples, "number long, times long")
+             .groupBy("number").agg(F.sum("times").alias("times")).toArrow())
+    triples = np.zeros(CLASSES ** 3, np.int64)
+    triples[table["number"].to_numpy()] = table["times"].to_numpy()
+    model = spark.sparkContext.broadcast(train_window_network(triples.reshape(CLASSES, CLASSES, CLASSES)).ravel())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, share, chances = model.value
         for batch in batches:
-            sizes, sums = [np.empty(0, np.int64)], [np.empty(0)]
-            for tokens, bounds in _tokens(batch.column("text")):
-                added = np.append(0, np.cumsum(chances[_triples(classes[tokens], bounds)] + share[tokens], dtype=float))
-                sizes.append(np.diff(bounds))
-                sums.append(np.diff(added[bounds]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))],
-                                             names=["doc_id", "n_tokens", "log_likelihood"])
-    return (docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
+            for doc_ids, sizes, shares, triples in _lists(batch, "doc_ids", "sizes", "shares", "triples"):
+                bounds = np.append(0, np.cumsum(sizes.to_numpy()))
+                sums = _sums(model.value[triples.to_numpy()], bounds) + shares.to_numpy()
+                yield pa.RecordBatch.from_arrays([doc_ids, sizes, pa.array(sums)], names=["doc_id", "n_tokens", "log_likelihood"])
+    return (numbered.mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
             .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_tokens")))
 
 

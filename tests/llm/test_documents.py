@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from ferrule.llm.contamination import find_leaks
@@ -15,6 +16,7 @@ from ferrule.llm.repeated_passages import remove_repeated_passages
 from ferrule.llm.secrets import RULES, scan_secrets
 from ferrule.llm.source_mix import mix_sources
 from ferrule.llm.surrogates import find_entities, replace_personal_data, surrogate
+from ferrule.llm.tokens import hash_words
 from ferrule.llm.weak_labels import classify_quality
 from ferrule.session import scratch_path
 
@@ -156,6 +158,16 @@ def test_likelihood_prefers_word_order_of_the_corpus(spark):
     assert got[900].n_tokens == 0 and got[900].mean_log_likelihood is None and got[901].log_likelihood == 0
 
 
+def test_a_rare_word_is_not_taken_for_a_frequent_one(spark):
+    made = ["cat", *(f"x{i}" for i in range(400_000))]
+    _, hashes, _ = next(hash_words(pa.array([" ".join(made)])))
+    rare = next(w for w, h in zip(made[1:], hashes[1:], strict=True) if (h ^ hashes[0]) % (1 << 16) == 0)  # equal in the last 16 bits
+    line = "the cat sat on a mat and then it ran to my old red house"
+    texts = [(i, " ".join([line] * 5)) for i in range(60)] + [(100, line), (101, line.replace("cat", rare))]
+    got = {r.doc_id: r.log_likelihood for r in score_documents(_docs(spark, texts)).collect()}
+    assert got[101] < got[100] - 2
+
+
 def test_surrogates_keep_format_identity_and_distinctness(spark):
     # made-up people and numbers
     text = "Mail ann.b@mail.example.org or +1 (202) 555-0143, 10.20.30.40, card 4111111111111111. Mrs Ivanova met Mr Brown; Brown left."
