@@ -72,7 +72,7 @@ class ItemIndex:
             if size <= len(words):
                 exact = self.find(hash_windows_of(words, size))
                 found |= {(int(p), size) for p in np.flatnonzero(exact >= 0)}
-        return {(start, size) for start, size in found if size <= len(words)}
+        return found
 
     def search(self, words: np.ndarray, least: float) -> list[dict]:
         """Items that some window of ``words`` resembles, with the best similarity."""
@@ -115,8 +115,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: flo
     """Add ``leaks`` to every row of ``docs``: the benchmark items that its text holds.
 
     An item counts if a window of its number of words has a weighted Jaccard similarity of
-    ``least`` or more on ``width``-word shingles, with A to Z folded; shingles that few
-    items share weigh more.  An item of fewer words is one shingle of all its words; null
+    ``least`` or more on ``width``-word shingles, with A to Z folded; a text shorter than
+    the item is one window.  Shingles that few items share weigh more.  An item of fewer words is one shingle of all its words; null
     and empty items, and null and empty texts, match nothing.  An input column ``leaks``
     is replaced.  Items with the same text are all reported.
 
