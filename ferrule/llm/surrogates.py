@@ -4,7 +4,7 @@ A keyed hash draws the surrogate, so that one person's data reads the same every
 and nobody without the key can tell whose it was.  Letters become letters of the same
 script and case, digits become digits, and a name keeps its gender.  Spark checks all
 distinct surrogates against each other and against the real data, and draws again where
-two would coincide.
+two would coincide.  A short format has few surrogates, so later draws are longer.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ PHONE = re.compile(r"(?<!\w)(?:\+\d{1,3}[\x20.-]?(?:\(\d{1,4}\)[\x20.-]?)?\d{2,4
 IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)")
 TITLES = {"Mr": "m", "Mister": "m", "Herr": "m", "Señor": "m", "Monsieur": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Señora": "f", "Madame": "f"}
 NAME = re.compile(r"(?<!\w)(" + "|".join(TITLES) + r")\.?\x20([^\W\d_a-z][^\W\d_]+(?:[\x20-][^\W\d_a-z][^\W\d_]+)?)")
+SAME_LENGTH = 4
 SCRIPTS = (("bcdfghklmnprstvz", "aeiou"), ("бвгдклмнпрст", "аеиоу"), ("βγδκλμνπρστ", "αειου"))
 
 
@@ -53,12 +54,21 @@ def _luhn(digits: list[int]) -> int:
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """Draw a replacement with the format of ``value``; other attempts give other ones."""
+    """Draw a replacement with the format of ``value``; other attempts give other ones.
+
+    After each ``SAME_LENGTH`` attempts it is one character longer (an IP address: one
+    digit in each part that has fewer than three), so that free ones never run out.
+    """
     if kind == "email" and "@" in value:  # each part alone, so that people of one domain stay together
         user, domain = value.rsplit("@", 1)
         host, dot, top = domain.rpartition(".")
-        return f"{surrogate('user', user + '@' * attempt, key).rstrip('@')}@{surrogate('host', host, key)}{dot}{top}"
-    stream = hashlib.shake_256(hmac.digest(key, f"{kind}\0{value}\0{attempt}".encode(), "sha256")).digest(len(value) * 2 + 8)
+        return f"{surrogate('user', user, key, attempt)}@{surrogate('host', host, key)}{dot}{top}"
+    drawn_from, longer = hmac.digest(key, f"{kind}\0{value}\0{attempt}".encode(), "sha256"), attempt // SAME_LENGTH
+    if kind == "ip":
+        value = ".".join(part + "0" * min(longer, 3 - len(part)) for part in value.split("."))
+    elif kind != "account":  # these have at least 13 characters
+        value += ("0" if kind == "phone" else "a") * longer
+    stream = hashlib.shake_256(drawn_from).digest(len(value) * 2 + 8)
     if kind == "ip":
         low = lambda part: (1, 10, 100)[len(part) - 1]
         high = lambda part: (9, 99, 254)[len(part) - 1]
