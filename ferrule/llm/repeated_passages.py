@@ -2,9 +2,10 @@
 
 A text is cut into lines, and long lines again after each sentence.  Each line has a
 hash.  Lines that recur in the corpus form chunks; a chunk ends where lines stop
-recurring, where the next line recurs another number of times, or where a rolling hash
-of two neighbouring line hashes says so.  All three depend on nearby content only, so a
-passage is cut alike wherever it stands.  A chunk that occurs again is removed after
+recurring, where the next line recurs another number of times, where the two lines occur
+together less often than each does, or where a rolling hash of both says so.  All of
+these are the same wherever the two lines stand, so a passage is cut alike everywhere,
+also next to another one or to its own copy.  A chunk that occurs again is removed after
 its bytes have been compared with those of the first occurrence.
 """
 
@@ -29,22 +30,25 @@ def _lines(text: Column) -> Column:
 
 def _recurring_chunks(docs: DataFrame, min_words: int) -> DataFrame:
     """For each document, the chunks that occur more than once, in runs of ``min_words``
-    or more: first and last line, and whether this is the chunk's first occurrence."""
+    or more, in which each line recurs together with the one before it: first and last line, and whether this is the chunk's first occurrence."""
     hashed = F.filter(F.transform(_lines(F.col("text")), lambda line, i: F.struct(
         i.alias("at"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words"),
         F.when(F.length(line) >= SHORT_LINE, F.xxhash64(F.btrim(line, F.lit(" \n")))).alias("hash"))),
         lambda line: line["hash"].isNotNull())
     lines = materialize(docs.select(*document_key(F.col("doc_id"), F.col("text")), hashed.alias("lines"))
-                        .groupBy(*KEY).agg(F.any_value("lines").alias("lines")), "lines")
-    counts = (lines.select(F.explode("lines.hash").alias("hash")).groupBy("hash").agg(F.count("*").alias("times"))
+                        .groupBy(*KEY).agg(F.any_value("lines").alias("lines"))
+                        .select(*KEY, F.transform("lines", lambda line, i: line.withField(
+                            "pair", F.xxhash64(F.get("lines", i - 1)["hash"], line["hash"]))).alias("lines")), "lines")
+    counts = (lines.select(F.explode(F.concat("lines.hash", "lines.pair")).alias("hash")).groupBy("hash").agg(F.count("*").alias("times"))
               .filter("times > 1"))
     own = Window.partitionBy(*KEY).orderBy("i")
     before = lambda c: F.lag(c).over(own)
-    gap = F.coalesce(F.col("i") != before("i") + 1, F.lit(True)).cast("int")
-    cut = ((F.col("gap") == 1) | (F.col("times") != before("times"))
+    gap = (F.coalesce(F.col("i") != before("i") + 1, F.lit(True)) | F.col("together").isNull()).cast("int")
+    cut = ((F.col("gap") == 1) | (F.col("times") != before("times")) | (F.col("together") < F.col("times"))
            | (F.pmod(F.xxhash64(before("hash"), "hash"), F.lit(CUT_ONE_IN)) == 0))
     chunks = materialize(
         lines.select(*KEY, F.posexplode("lines").alias("i", "line")).select(*KEY, "i", "line.*").join(counts, "hash")
+        .join(counts.select(F.col("hash").alias("pair"), F.col("times").alias("together")), "pair", "left")
         .withColumn("gap", gap).withColumn("run", F.sum("gap").over(own))
         .withColumn("chunk", F.sum(cut.cast("int")).over(own))
         .withColumn("run_words", F.sum("words").over(Window.partitionBy(*KEY, "run")))
@@ -61,7 +65,7 @@ def _recurring_chunks(docs: DataFrame, min_words: int) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """Remove from ``text`` every passage that an earlier document (by ``doc_id``) holds.
 
-    A passage is a run of recurring lines with at least ``min_words`` words; shorter ones,
+    A passage is a run of lines that recur together, with at least ``min_words`` words; shorter ones,
     such as a common heading or license line, stay, and so do very short lines at the edge
     of a passage.  Returns every input row with its
     columns; ``text`` is shortened, and ``removed_words`` is added (after dropping an
