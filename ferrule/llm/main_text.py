@@ -19,37 +19,56 @@ from ferrule.sources.tables import materialize, read_table
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
 NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
-RAW = {"script", "style", "template", "noscript", "textarea", "title", "iframe", "svg", "math", "select", "object"}
+RAW = {"script", "style", "template", "noscript", "textarea", "title", "iframe", "svg", "annotation", "annotation-xml", "select", "object"}
 VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "col", "area", "base", "embed", "param", "track"}
-OUTSIDE = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu", "head", "figcaption"}
+OUTSIDE = {"nav", "header", "footer", "aside", "button", "dialog", "menu", "head"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
-          "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+          "math", "menclose", "mfenced", "mfrac", "mi", "mn", "mo", "mover", "mpadded", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup",
+          "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics"}
 CLOSED_BY_BLOCK = {"p"}
 CONTAINERS = {"article", "main", "section", "div", "td", "body", "html"}
 BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notice|"
-    r"pager|pagination|popup|promo\w*|related|recommended|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+    r"(?:(?:site|page|main|top|bottom|left|right|global|primary|secondary|social|cookie)[_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notice|"
+    r"pager|pagination|popup|promo\w*|related|recommended|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[_-](?:area|bar|block|box|buttons?|container|inner|links?|list|section|slot|unit|wrap|wrapper))?(?:[_-]?\d[\dx]*)?", re.IGNORECASE)
 
 
 def _attributes(rest: str) -> dict[str, str]:
     return {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in NAMES.finditer(rest)}
 
 
-def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """Yield ``(container path, text, characters in links)`` for each block of visible text.
+def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
+    """``(container path, text, characters in links)`` for each block of visible text.
 
     Tolerates missing and stray end tags.  Menus, headers and footers of the page, forms,
-    notices, adverts and comments are left out; a heading inside an article stays.
+    notices, adverts and comments are left out; a heading inside an article stays.  A form
+    or an element named like an advert stays if it holds an article or main element, or,
+    on a page without these, most of the text.
     """
-    opened: list[tuple[str, str, bool]] = []
+    articles: list[frozenset[int]] = []
+    found = list(_marked_blocks(html, articles))
+    kept = set().union(*articles)
+    if not articles:
+        sizes: dict[int, int] = {}
+        for _, text, _, doubtful in found:
+            for element in doubtful:
+                sizes[element] = sizes.get(element, 0) + len(text)
+        kept = {element for element, size in sizes.items() if 2 * size > sum(len(text) for _, text, _, _ in found)}
+    return [(path, text, linked) for path, text, linked, doubtful in found if doubtful <= kept]
+
+
+def _marked_blocks(html: str, articles: list[frozenset[int]]) -> Iterator[tuple[tuple[str, ...], str, int, frozenset[int]]]:
+    """Blocks with the doubtful elements around them; ``articles`` gets those around each article."""
+    opened: list[tuple[str, str, bool, frozenset[int]]] = []
     parts: list[str] = []
     linked = at = 0
 
-    def finish() -> Iterator[tuple[tuple[str, ...], str, int]]:
+    def finish() -> Iterator[tuple[tuple[str, ...], str, int, frozenset[int]]]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            yield tuple(name for tag, name, _ in opened if tag in CONTAINERS), text, linked
+            yield tuple(name for tag, name, *_ in opened if tag in CONTAINERS), text, linked, opened[-1][3] if opened else frozenset()
         parts.clear()
         linked = 0
 
@@ -57,7 +76,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
         if text and not (opened and opened[-1][2]):
             parts.append(text)
-            linked += len(text.strip()) if any(tag == "a" for tag, _, _ in opened) else 0
+            linked += len(text.strip()) if any(tag == "a" for tag, *_ in opened) else 0
 
     while found := TOKEN.search(html, at):
         add(html[at:found.start()])
@@ -69,7 +88,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         elif tag in ("br", "img"):
             parts.append(" ")
         if found["end"]:
-            if any(tag == held for held, _, _ in opened):
+            if any(tag == held for held, *_ in opened):
                 while opened.pop()[0] != tag:
                     pass
             continue
@@ -79,18 +98,24 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             continue
         if tag in VOID:
             continue
-        if tag not in INLINE and opened and (opened[-1][0] in CLOSED_BY_BLOCK or any(held == "p" for held, _, _ in opened[-4:])):
-            while any(held == "p" for held, _, _ in opened[-4:]):
+        if tag not in INLINE and opened and (opened[-1][0] in CLOSED_BY_BLOCK or any(held == "p" for held, *_ in opened[-4:])):
+            while any(held == "p" for held, *_ in opened[-4:]):
                 opened.pop()
         if tag == "li" and opened and opened[-1][0] == "li":
             opened.pop()
         names = _attributes(found["rest"])
-        within = any(held in ("article", "main") for held, _, _ in opened)
+        within = any(held in ("article", "main") for held, *_ in opened)
         hidden = "hidden" in names or names.get("aria-hidden") == "true"
-        outside = (tag in OUTSIDE and not (tag == "header" and within) or hidden
-                   or tag not in ("html", "body", "article", "main") and bool(BOILERPLATE.search(" ".join((names.get("class", ""), names.get("id", ""), names.get("role", ""))))))
+        outside = (tag in OUTSIDE and not (tag == "header" and within) or hidden or bool(opened and opened[-1][2]))
+        around = opened[-1][3] if opened else frozenset()
+        if tag in ("article", "main"):
+            if not outside and not within:  # comments inside an article may be articles too
+                articles.append(around)
+        elif tag == "form" or tag not in ("html", "body") and any(
+                BOILERPLATE.fullmatch(name) for key in ("class", "id", "role") for name in names.get(key, "").split()):
+            around |= {at}
         kind = re.sub(r"\d+", "", ".".join([tag, *sorted(names.get("class", "").split())]))
-        opened.append((tag, kind, outside or bool(opened and opened[-1][2])))
+        opened.append((tag, kind, outside, around))
     add(html[at:])
     yield from finish()
 
