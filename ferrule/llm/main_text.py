@@ -1,6 +1,6 @@
 """Main text of web pages, by container paths that the pages of a host agree on.
 
-Each page scores its containers by the text they hold.  A container is known by its path
+Each page votes for the deepest container with nearly all of its article.  A container is known by its path
 of tags and classes without numbers.  Spark adds up the votes of all pages of a host, and
 each page is then read again at the best path of its host that it has.
 """
@@ -26,6 +26,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
           "math", "menclose", "mfenced", "mfrac", "mi", "mn", "mo", "mover", "mpadded", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup",
           "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics"}
+NEARLY_ALL = 0.9
 CLOSED_BY_BLOCK = {"p"}
 CONTAINERS = {"article", "main", "section", "div", "td", "body", "html"}
 BOILERPLATE = re.compile(
@@ -120,41 +121,40 @@ def _marked_blocks(html: str, articles: list[frozenset[int]]) -> Iterator[tuple[
     yield from finish()
 
 
-def container_scores(html: str) -> dict[str, float]:
-    """Score of each container path: its text outside links, less for what lies deeper.
+def _best_container(held: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, dict[str, int]]:
+    """The deepest container with nearly all of the article's text, and how much of it each one holds.
 
-    A container earns half of what the one inside it earns, so the closest one that holds
-    most of the text wins.
+    That text is what article and main elements hold, or all of the page where this is
+    less than half.  Nothing inside an article is chosen, so that its heading stays.
     """
-    scores: dict[str, float] = {}
-    for path, text, linked in blocks(html):
-        plain = max(0, len(text) - 2 * linked)
-        for up in range(len(path)):
-            name = ">".join(path[:len(path) - up])
-            bonus = 1.5 if path[len(path) - up - 1].split(".")[0] in ("article", "main") else 1.0
-            scores[name] = scores.get(name, 0.0) + plain * bonus * 0.6 ** up
-    return scores
+    plain = [(path, max(0, len(text) - 2 * linked)) for path, text, linked in held]
+    inside = [(path, size) for path, size in plain if any(name.split(".")[0] in ("article", "main") for name in path)]
+    if 2 * sum(size for _, size in inside) >= sum(size for _, size in plain):
+        plain = inside
+    sizes: dict[str, int] = {}
+    for path, size in plain:
+        for depth in range(1, len(path) + 1):
+            name = ">".join(path[:depth])
+            sizes[name] = sizes.get(name, 0) + size
+            if path[depth - 1].split(".")[0] == "article":
+                break
+    total = sum(size for _, size in plain)
+    full = [name for name, size in sizes.items() if total and size >= NEARLY_ALL * total]
+    return max(sorted(full), key=lambda name: name.count(">"), default=""), sizes
 
 
 def text_at(html: str, paths: list[str]) -> str:
-    """Blocks under the first of ``paths`` that the page has, or under its own best one."""
-    held = [(">".join(path) + ">", text) for path, text, _ in blocks(html)]
-    for path in paths:
-        if chosen := [text for own, text in held if own.startswith(path + ">")]:
-            return "\n\n".join(chosen)
-    scores = container_scores(html)
-    best = max(sorted(scores), key=scores.get) + ">" if scores else ""
-    return "\n\n".join(text for own, text in held if own.startswith(best))
+    """Blocks under the first of ``paths`` with most of the article, or under the page's own best one."""
+    held = blocks(html)
+    own, sizes = _best_container(held)
+    best = next((path for path in paths if 2 * sizes.get(path, 0) > sizes.get(own, 0) and not own.startswith(path + ">")), own)
+    return "\n\n".join(text for path, text, _ in held if not best or (">".join(path) + ">").startswith(best + ">"))
 
 
 def _vote(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pages in frames:
-        rows = []
-        for host, html in zip(pages["host"], pages["html"], strict=True):
-            scores = container_scores(html)
-            total = sum(scores.values()) or 1
-            rows += [(host, path, score / total) for path, score in scores.items() if score > 0]
-        yield pd.DataFrame(rows, columns=["host", "path", "votes"]).groupby(["host", "path"], as_index=False)["votes"].sum()
+        rows = [(host, _best_container(blocks(html))[0], 1.0) for host, html in zip(pages["host"], pages["html"], strict=True)]
+        yield pd.DataFrame([r for r in rows if r[1]], columns=["host", "path", "votes"]).groupby(["host", "path"], as_index=False)["votes"].sum()
 
 
 def main_texts(pages: DataFrame, paths_by_host: int = 8) -> DataFrame:
@@ -163,7 +163,8 @@ def main_texts(pages: DataFrame, paths_by_host: int = 8) -> DataFrame:
     Returns ``page_id``, ``url``, ``text`` (blocks in page order, joined by an empty line;
     white space inside a block is one space) and ``n_chars`` (its code points).  A null or
     empty page has an empty text.  A host with several layouts keeps up to
-    ``paths_by_host`` voted paths; a page with none of them uses its own best container.
+    ``paths_by_host`` voted paths; a page uses its own best container where
+    none of them holds most of its article.
     Pages without a host in their URL vote together.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))

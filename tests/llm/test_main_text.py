@@ -16,3 +16,10 @@ def test_an_article_stays_whatever_its_wrapper_is_called(spark):
     got = _texts(spark, f"<div class='content-sidebar-wrap'>{article}<div class='ad'>Buy</div></div>", f"<div class='sidebar'>{article}</div>",
                  f"<form><div class='layout has-sidebar'><p>{LONG}</p></div></form><div class='ad'>Buy</div>")
     assert got == [text, text, LONG.strip()]
+
+
+def test_lead_and_heading_stay_and_each_layout_has_its_container(spark):
+    story = f"<div class='story'><div class='lead'>{LONG}</div><div class='body'>{LONG * 3}</div></div>"
+    article = f"<article><h1>Head</h1><div>{LONG * 4}</div></article>"
+    got = _texts(spark, f"{story}<p>Unmarked</p>", *[article] * 4)
+    assert got == [f"{LONG.strip()}\n\n{(LONG * 3).strip()}", *[f"Head\n\n{(LONG * 4).strip()}"] * 4]
