@@ -6,7 +6,9 @@ Hashes are 64 bits wide and the same on every executor and in every run.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,16 @@ def document_key(doc_id: Column, text: Column) -> list[Column]:
     return [F.coalesce(doc_id, F.lit(-(1 << 63))).alias("own_id"), F.xxhash64(text).alias("text_key")]
 
 
+def pieces(text: AnyStr, outside: re.Pattern[AnyStr], size: int = _BLOCK_BYTES) -> Iterator[AnyStr]:
+    """Cut a long text where ``outside`` matches, so that its words need not be held at once."""
+    start = 0
+    while start < len(text):
+        cut = outside.search(text, start + size)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that close values differ everywhere."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
