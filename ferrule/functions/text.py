@@ -45,10 +45,5 @@ def code_points(c: str | Column) -> Column:
 
 
 def without_line_ends(c: str | Column) -> Column:
-    """The text with LF and the CR of a CRLF pair removed (lines joined)."""
-    return F.regexp_replace(_col(c), r"\r?\n", "")
-
-
-def lines_of(c: str | Column) -> Column:
-    """The text split into lines at LF, dropping a CR that ends a line."""
-    return F.split(F.regexp_replace(_col(c), r"\r\n", "\n"), "\n")
+    """The text without its line ends: LF, CR, or CR followed by LF."""
+    return F.regexp_replace(_col(c), r"[\r\n]", "")

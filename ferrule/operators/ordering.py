@@ -58,3 +58,20 @@ def sort_with_position(df: DataFrame, order: Sequence[ColumnLike], group: Sequen
     joined = tagged.join(stats, on=cond, how="inner").drop("_spid", *[f"_g{i}" for i in range(len(group_cols))])
     return (joined.withColumn(pos, F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1)
             .drop("_pid", "_mid", "_offset", "_first", "_cnt"))
+
+
+def lowest_running_sum(df: DataFrame, group: Sequence[str], time: str, value: str, part: Column) -> DataFrame:
+    """The lowest sum that ``value`` reaches in each group as rows come in order of ``time``.
+
+    Rows of one time count together, and the empty start counts as 0.  A group is cut by
+    ``part``, which must not fall as ``time`` rises (an hour, say).  Each part is summed up
+    on its own as its total and its lowest running sum, and only these are put in order,
+    so that a large group is spread over several tasks.  Returns ``group`` and ``lowest``.
+    """
+    rows = df.select(*group, F.col(time).alias("_time"), F.col(value).alias("_value"), part.alias("_part"))
+    running = F.sum("_value").over(Window.partitionBy(*group, "_part").orderBy("_time"))  # equal times are summed together
+    parts = rows.withColumn("_running", running).groupBy(*group, "_part").agg(
+        F.sum("_value").alias("_total"), F.min("_running").alias("_lowest"))
+    before = F.sum("_total").over(Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    return (parts.withColumn("_reached", F.coalesce(before, F.lit(0)) + F.col("_lowest"))
+            .groupBy(*group).agg(F.least(F.min("_reached"), F.lit(0)).alias("lowest")))

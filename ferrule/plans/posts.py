@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.functions.text import whitespace_tokens
+from ferrule.operators.forests import chain_ends
 from ferrule.operators.text import char_count as char_count_op
 from ferrule.operators.text import word_count as word_count_op
 from ferrule.operators.text import word_count_sorted as word_count_sorted_op
@@ -80,3 +81,23 @@ def approx_distinct_words_by_lang(spark: SparkSession, base_dir: str, rsd: float
     posts = read_table(spark, base_dir, "feed_posts").select("lang", "text")
     words = posts.select("lang", F.explode(whitespace_tokens("text")).alias("w"))
     return words.groupBy("lang").agg(F.approx_count_distinct("w", rsd).alias("approx_words"))
+
+
+def retweet_cascades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far every original post spread: its direct and indirect retweets, their depth and users."""
+    posts = read_table(spark, base_dir, "feed_posts").filter("retweet_of is not null and post_id is not null")
+    retweets = materialize(posts.select("post_id", "retweet_of", "user_handle").dropDuplicates(["post_id"]), "retweets")
+    ends = chain_ends(retweets.select(F.col("post_id").alias("node"), F.col("retweet_of").alias("next")))
+    by_user = (ends.join(retweets.withColumnRenamed("post_id", "node"), "node").groupBy(F.col("end").alias("root_id"), "user_handle")
+               .agg(F.count("*").alias("retweets"), F.max("steps").alias("depth")))
+    return by_user.groupBy("root_id").agg(F.sum("retweets").alias("retweets"), F.max("depth").cast("int").alias("depth"),
+                                          F.count("user_handle").alias("users"))
+
+
+RETWEET_CASCADES_SQL = """
+WITH RECURSIVE p AS (SELECT DISTINCT post_id, retweet_of, user_handle FROM feed_posts WHERE retweet_of IS NOT NULL),
+d AS (SELECT DISTINCT retweet_of AS root_id FROM p WHERE retweet_of NOT IN (SELECT post_id FROM p)),
+r AS (SELECT root_id, post_id, user_handle, 1 AS steps FROM p JOIN d ON retweet_of = root_id
+      UNION ALL SELECT r.root_id, p.post_id, p.user_handle, steps + 1 FROM r JOIN p ON p.retweet_of = r.post_id)
+SELECT root_id, count(*) AS retweets, CAST(max(steps) AS INTEGER) AS depth, count(DISTINCT user_handle) AS users FROM r GROUP BY root_id
+"""

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from ferrule.functions.text import lower_word_tokens, space_pieces
 from ferrule.session import scratch_path
-from ferrule.sources.tables import stream_table
-from ferrule.streaming.sinks import (append_to_table, read_latest, read_open_aggregates, upsert_to_table,
-                                     write_folders_per_key)
+from ferrule.sources.tables import materialize, stream_table
+from ferrule.streaming.sinks import append_to_table, print_heads, read_latest, read_open_aggregates, upsert_to_table
 from ferrule.streaming.windows import epoch_millis, event_time, sliding_ending_on_ticks, tumbling
 
 # Posts arrive up to about six hours late; trips up to a week.
@@ -88,18 +87,21 @@ WHERE lang = 'en' AND len(list_intersect(
 def post_stream_word_count(spark: SparkSession, base_dir: str, seconds: int = 10) -> DataFrame:
     """Per 10-second window, word counts of the filtered posts.
 
-    Besides the result table, every window's counts are saved as word<TAB>n lines in a
-    folder named by the window end in epoch milliseconds.
+    Every finished window is written once, as JSON lines of word and count, to a folder of
+    its own, named by the window end in epoch milliseconds.  Windows that late posts may
+    still change are read from the query's state and written beside, anew in each run.
     """
     table, ckpt = _run_dirs(spark, "post-stream-word-count")
     kept = filter_posts(post_stream(spark, base_dir))
-    counts = _flatten_window(windowed_word_counts(kept, tumbling("ts", seconds)))
-    counts = counts.withColumn("window_end_ms", epoch_millis("window_end"))
-    upsert_to_table(counts, table, ckpt)
-    latest = read_latest(spark, table, ["window_start", "window_end", "word"],
-                         "window_start timestamp, window_end timestamp, word string, n bigint, window_end_ms bigint")
-    write_folders_per_key(latest, f"{table}-by-window", "window_end_ms", ["word", "n"])
-    return latest.select("window_start", "window_end", "word", "n")
+    counts = windowed_word_counts(kept, tumbling("ts", seconds))
+    finished = counts.select(epoch_millis("window.end").alias("window_end_ms"), "word", "n").repartition("window_end_ms")
+    append_to_table(finished, table, ckpt, ["window_end_ms"], file_format="json")
+    still_open = read_open_aggregates(spark, ckpt).select(epoch_millis("window.end").alias("window_end_ms"), "word", F.col("count").alias("n"))
+    still_open.repartition("window_end_ms").write.mode("overwrite").partitionBy("window_end_ms").json(f"{table}-open")
+    schema = "word string, n bigint, window_end_ms bigint"
+    rows = spark.read.schema(schema).json(table).unionByName(spark.read.schema(schema).json(f"{table}-open"))
+    end = F.timestamp_millis("window_end_ms")
+    return rows.select((end - F.make_interval(secs=F.lit(seconds))).alias("window_start"), end.alias("window_end"), "word", "n")
 
 
 def _window_sql(ts: str, seconds: int, kind: str) -> str:
@@ -120,17 +122,20 @@ def post_stream_words_by_length(spark: SparkSession, base_dir: str, seconds: int
     """Per 5-second window and word length, the window's words sorted and comma-joined.
 
     The stream keeps one count per (window, length, word); the joined text is built when
-    the table is read, from distinct words repeated by their counts.
+    the table is read, from distinct words repeated by their counts.  The first
+    ``show_rows`` lengths of every window are printed.
     """
     table, ckpt = _run_dirs(spark, "post-stream-words-by-length")
     posts = post_stream(spark, base_dir)
     words = posts.select(tumbling("ts", seconds).alias("window"), F.explode(space_pieces("text")).alias("word"))
     counts = (words.groupBy("window", F.length("word").alias("length"), "word")
               .agg(F.count(F.lit(1)).alias("n")))
-    upsert_to_table(_flatten_window(counts), table, ckpt, show_rows=show_rows)
+    upsert_to_table(_flatten_window(counts), table, ckpt)
     latest = read_latest(spark, table, ["window_start", "window_end", "length", "word"],
                          "window_start timestamp, window_end timestamp, length int, word string, n bigint")
-    return words_joined(latest)
+    joined = materialize(words_joined(latest), "words-by-length")
+    print_heads(joined.select("window_start", "length", "words"), "window_start", show_rows)
+    return joined
 
 
 def words_joined(counts: DataFrame) -> DataFrame:
@@ -275,3 +280,31 @@ SELECT start_terminal, make_timestamp(CAST(floor(epoch_us(start_date) / 36000000
        count(DISTINCT trip_id) AS n
 FROM bike_trips GROUP BY ALL
 """
+
+
+def post_stream_sessions(spark: SparkSession, base_dir: str, quiet_minutes: int = 30) -> DataFrame:
+    """Each user's posts in sessions that end after ``quiet_minutes`` without a post.
+
+    A late post may extend a session or join two.  So a session is written, once, when no
+    post can change it any more; those still open at the end of the input are read from
+    the query's state.  Posts delivered again count once.
+    """
+    table, ckpt = _run_dirs(spark, "post-stream-sessions")
+    posts = post_stream(spark, base_dir).dropDuplicates(["post_id", "ts"])
+    quiet = f"{quiet_minutes * 60 - 1}.999999 seconds"  # posts exactly quiet_minutes apart are in two sessions
+    sessions = posts.groupBy("user_handle", F.session_window("ts", quiet).alias("session")).agg(
+        F.max("ts").alias("last_post"), F.count(F.lit(1)).alias("posts"))
+    columns = ["user_handle", F.col("session.start").alias("session_start")]
+    append_to_table(sessions.select(*columns, "last_post", "posts"), table, ckpt)
+    still_open = read_open_aggregates(spark, ckpt, "sessionWindowStateStoreSaveExec").withColumnRenamed("session_window", "session")
+    return spark.read.parquet(table).unionByName(still_open.select(*columns, F.col("max").alias("last_post"), F.col("count").alias("posts")))
+
+
+POST_STREAM_SESSIONS_SQL = """
+WITH p AS (SELECT DISTINCT post_id, user_handle, created_at FROM feed_posts),
+g AS (SELECT *, coalesce(created_at - lag(created_at) OVER w >= INTERVAL 30 MINUTE, true) AS begins FROM p
+      WINDOW w AS (PARTITION BY user_handle ORDER BY created_at)),
+s AS (SELECT *, sum(begins::INT) OVER (PARTITION BY user_handle ORDER BY created_at) AS session FROM g)
+SELECT user_handle, min(created_at) AS session_start, max(created_at) AS last_post, count(*) AS posts
+FROM s GROUP BY user_handle, session
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.operators.aggregates import max_by_key, parity_counts
-from ferrule.operators.ordering import sort_with_position
+from ferrule.operators.ordering import lowest_running_sum, sort_with_position
 from ferrule.session import scratch_path
 from ferrule.sources.tables import materialize, read_table
 from ferrule.sources.text import read_key_value_lines, write_lines
@@ -105,3 +105,25 @@ SELECT start_terminal, subscriber_type, start_date, trip_id,
        row_number() OVER (PARTITION BY start_terminal, subscriber_type ORDER BY start_date, trip_id) AS pos
 FROM bike_trips
 """
+
+
+def station_daily_bike_need(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bikes that each station must hold at midnight, so that it never runs out on that day."""
+    trips = _trips(spark, base_dir).select("trip_id", "start_terminal", "start_date", "end_terminal", "end_date").dropDuplicates(["trip_id"])
+    moves = trips.select(F.inline(F.array(
+        F.struct(F.col("start_terminal").alias("terminal"), F.col("start_date").alias("at"), F.lit(-1).alias("change")),
+        F.struct(F.col("end_terminal").alias("terminal"), F.col("end_date").alias("at"), F.lit(1).alias("change")))))
+    moves = materialize(moves.dropna().withColumn("day", F.to_date("at")), "bike-moves")
+    totals = moves.groupBy("terminal", "day").agg(F.count_if(F.col("change") < 0).alias("taken"), F.count_if(F.col("change") > 0).alias("returned"))
+    lowest = lowest_running_sum(moves, ["terminal", "day"], "at", "change", F.hour("at"))
+    return totals.join(lowest, ["terminal", "day"]).select("terminal", "day", "taken", "returned", (-F.col("lowest")).alias("bikes_needed"))
+
+
+STATION_DAILY_BIKE_NEED_SQL = """
+WITH t AS (SELECT DISTINCT trip_id, start_terminal, start_date, end_terminal, end_date FROM bike_trips),
+m AS (SELECT start_terminal AS terminal, start_date AS moment, -1 AS change FROM t
+      UNION ALL SELECT end_terminal, end_date, 1 FROM t WHERE end_terminal IS NOT NULL AND end_date IS NOT NULL),
+b AS (SELECT *, CAST(moment AS DATE) AS day, sum(change) OVER (PARTITION BY terminal, CAST(moment AS DATE) ORDER BY moment) AS balance FROM m)
+SELECT terminal, day, count(*) FILTER (change < 0) AS taken, count(*) FILTER (change > 0) AS returned,
+       CAST(greatest(0, -min(balance)) AS BIGINT) AS bikes_needed FROM b GROUP BY terminal, day
+"""

@@ -14,7 +14,7 @@ import sys
 from collections.abc import Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferrule.session import persist_adaptive
@@ -65,20 +65,35 @@ def _refuse_dropped_rows(query) -> None:
 
 
 def append_to_table(stream: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),
-                    available_now: bool = True):
-    """Append a stream's rows to a Parquet table; returns the finished (or running) query."""
-    writer = (stream.writeStream.format("parquet").outputMode("append")
+                    available_now: bool = True, file_format: str = "parquet"):
+    """Append a stream's rows to a table of files; returns the finished (or running) query."""
+    writer = (stream.writeStream.format(file_format).outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return _start(writer, stream.sparkSession, available_now)
 
 
+def print_heads(rows: DataFrame, window: str, n: int, file=None) -> None:
+    """Print the first ``n`` rows of every window, one line a window, in window order.
+
+    Lines come from Spark one partition at a time, so many windows need no more memory.
+    """
+    file = file or sys.stderr
+    others = [c for c in rows.columns if c != window]
+    first = Window.partitionBy(window).orderBy(*others)
+    heads = rows.withColumn("_at", F.row_number().over(first)).filter(F.col("_at") <= n)
+    lines = heads.groupBy(window).agg(F.array_sort(F.collect_list(F.struct("_at", *others))).alias("head")).orderBy(window)
+    for line in lines.toLocalIterator():
+        print(f"{line[0]}: {[tuple(row)[1:] for row in line[1]]}", file=file)
+
+
 def upsert_to_table(stream: DataFrame, path: str, checkpoint: str, show_rows: int = 0,
                     available_now: bool = True):
     """Write each micro-batch's updated aggregate rows to ``<path>/batch=<id>``.
 
     A batch replayed after a restart overwrites its own folder, so nothing is repeated.
+    With ``show_rows`` the head of each batch is printed.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -94,15 +109,6 @@ def upsert_to_table(stream: DataFrame, path: str, checkpoint: str, show_rows: in
     return _start(writer, stream.sparkSession, available_now)
 
 
-def write_folders_per_key(rows: DataFrame, path: str, key: str, fields: Sequence[str], sep: str = "\t") -> None:
-    """Write ``fields`` as text lines to one folder, ``<path>/<key>=<value>/``, per value of ``key``.
-
-    Writing again replaces the folders of the keys in ``rows`` and leaves the others.
-    """
-    lines = rows.repartition(F.col(key)).select(key, F.concat_ws(sep, *[F.col(f).cast("string") for f in fields]).alias("value"))
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).text(path)
-
-
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
     """Per key, the row written by the newest batch of :func:`upsert_to_table`."""
     try:
@@ -141,4 +147,5 @@ def read_open_aggregates(spark: SparkSession, checkpoint: str, operator: str = "
     if not ids:
         raise ValueError(f"no {operator} operator in {checkpoint}")
     state = spark.read.format("statestore").option("operatorId", ids[0]).load(checkpoint)
-    return state.select("key.*", "value.*")
+    values = state.schema["value"].dataType.names
+    return state.select(*[f"key.{k}" for k in state.schema["key"].dataType.names if k not in values], "value.*")
