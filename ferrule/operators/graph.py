@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferrule.operators.joins import salted_inner_join
 from ferrule.session import checkpoint_root, persist_adaptive
 
 
@@ -319,8 +320,8 @@ def list_triangles(pairs: DataFrame) -> DataFrame:
         F.when(a_first, F.col("db")).otherwise(F.col("da")).alias("dv"),
     ))
     o1 = oriented.select("u", F.col("v").alias("v1"), F.col("dv").alias("d1"))
-    o2 = oriented.select("u", F.col("v").alias("v2"), F.col("dv").alias("d2"))
-    wedges = (o1.join(o2, on="u")
+    o2 = oriented.select(F.col("u").alias("u2"), F.col("v").alias("v2"), F.col("dv").alias("d2"))
+    wedges = (salted_inner_join(o1, o2, ["u"], ["u2"])
               .filter(F.struct("d1", "v1") < F.struct("d2", "v2"))
               .select("u", "v1", "v2"))
     closing = oriented.select(F.col("u").alias("v1"), F.col("v").alias("v2"))

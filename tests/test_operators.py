@@ -123,3 +123,18 @@ def test_matrix_multiply_matches_numpy(spark):
     c = a @ b
     want = {(i, k): c[i, k] for i in range(5) for k in range(6) if abs(c[i, k]) >= 1e-9}
     assert got == pytest.approx(want)
+
+
+def test_a_hub_is_joined_by_several_tasks(spark):
+    """One key with most rows on both sides; every task makes a small share of its pairs."""
+    left = spark.range(400).select(F.when(F.col("id") < 390, 0).otherwise(F.col("id")).alias("k"), F.col("id").alias("a"))
+    right = left.select(F.col("k").alias("k2"), F.col("a").alias("b"))
+    joined = salted_inner_join(left, right, ["k"], ["k2"]).withColumn("task", F.spark_partition_id())
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        made = [r["count"] for r in joined.filter("k = 0").groupBy("task").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert sum(made) == 390 * 390
+    assert len(made) >= 4 and max(made) <= 390 * 390 / 2
