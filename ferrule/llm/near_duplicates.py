@@ -6,6 +6,10 @@ the minwise tokens, and a set goes to the child named by its own token there.  S
 sets keep meeting on the way down, others part.  Nodes with few sets are compared
 exhaustively; a larger node links each of its sets to the most typical one and branches
 on.  Whatever looks similar is then confirmed on the full shingle sets.
+
+A group of similar texts has a number of pairs that grows with its square.  So each node
+first names only pairs that connect its sets, and once these are confirmed it compares
+again what is not in one group yet.
 """
 
 from __future__ import annotations
@@ -13,14 +17,15 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrule.llm.components import connected_components
 from ferrule.llm.tokens import mix, shingle_sets
+from ferrule.operators.forests import connected_components
 from ferrule.sources.tables import materialize, read_table
 
 TOKENS = 128
@@ -28,6 +33,7 @@ FIRST_LEVELS = 3
 SMALL_NODE = 64
 TYPICAL_EVERY = 4
 LOOKS_SIMILAR = 0.15
+SIEVE_BITS = 25
 
 _SEEDS = np.random.Generator(np.random.PCG64(21)).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
 
@@ -83,69 +89,129 @@ def _describe(width: int, trees: int):
     return run
 
 
-def _branch_on(steps: int):
-    """Take the sets of large nodes further down, the deeper the larger the node is."""
+def _branch_on(depth: int, threshold: float):
+    """Take the sets of large nodes further down, until most nodes should be small.
+
+    Where two sets of a node are mostly less alike than ``threshold``, links are rare, so
+    paths widen to keep them.  In other nodes every set has many partners and one path
+    will do; there each round goes deeper than the last.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            tokens = np.stack(batch.column("tokens").to_numpy(zero_copy_only=False))
-            nodes = batch.column("node").to_numpy().view(np.uint64).copy()
-            levels = steps * np.ceil(4 * np.log2(batch.column("members").to_numpy() / SMALL_NODE) + 1).astype(int)
-            for n in np.unique(levels):
-                rows = np.flatnonzero(levels == n)
-                nodes[rows] = _branch(tokens, rows, nodes[rows], int(n), False)[1]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(nodes.view(np.int64))], names=["key", "node"])
+            tokens = batch.column("tokens").flatten().to_numpy().reshape(-1, TOKENS)
+            nodes = batch.column("node").to_numpy().view(np.uint64)
+            excess, alike = np.log(batch.column("members").to_numpy() / SMALL_NODE), batch.column("alike").to_numpy()
+            rare = alike < threshold
+            levels = np.ceil(np.where(rare, excess / -np.log(np.clip(alike, 0.1, threshold)), 2.0 ** depth * (6 * excess + 1))).astype(int)
+            for widen, n in sorted(set(zip(rare.tolist(), levels.tolist(), strict=True))):
+                at = np.flatnonzero((rare == widen) & (levels == n))
+                rows, down = _branch(tokens, at, nodes[at], n, widen)
+                yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(rows)), pa.array(down.view(np.int64))], names=["key", "node"])
     return run
 
 
-def _pairs_in_small_nodes(members: DataFrame) -> DataFrame:
-    together = members.groupBy("node").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-    return (together.select(F.posexplode("keys").alias("i", "a"), "keys")
-            .select("a", F.explode(F.slice("keys", F.col("i") + 2, F.size("keys"))).alias("b")))
+def _same_tokens(a: str, b: str) -> Column:
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
 
 
-def _links_to_typical(members: DataFrame) -> DataFrame:
-    """Pair each set of a large node with the one nearest to the node's commonest tokens."""
+def _large_nodes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each large node its most typical set, and how alike two of its sets are on average.
+
+    The typical set has most of the node's commonest tokens.  Two sets both have a common
+    token about as often as the square of one having it.
+    """
     places = range(0, TOKENS, TYPICAL_EVERY)
     common = members.groupBy("node").agg(F.array(*[F.mode(F.get("tokens", F.lit(i)), True) for i in places]).alias("common"))
-    own = F.array(*[F.get("tokens", F.lit(i)) for i in places])
-    alike = F.size(F.filter(F.zip_with(own, "common", lambda x, y: x == y), lambda same: same))
-    typical = (members.join(common, "node").groupBy("node")
-               .agg(F.max(F.struct(alike.alias("alike"), F.xxhash64("node", "key"), "key"))["key"].alias("b")))
-    return members.select("node", F.col("key").alias("a")).join(typical, "node").select("a", "b").filter("a <> b")
+    own = members.join(common, "node").withColumn("own", F.array(*[F.get("tokens", F.lit(i)) for i in places]))
+    judged = own.select("node", "key", "tokens", _same_tokens("own", "common").alias("usual")).groupBy("node").agg(
+        F.max(F.struct("usual", F.xxhash64("node", "key"), "key", "tokens")).alias("typical"),
+        F.pow(F.avg("usual") / len(places), 2).alias("alike"))
+    return judged.select("node", F.col("typical.key").alias("b"), F.col("typical.tokens").alias("typical")), judged.select("node", "alike")
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a < b`` of sets that meet in a node and whose minwise tokens look similar.
+def _nodes(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Sets (``key``) in each small ``node``, and pairs found in large nodes on the way.
 
     Sets with equal minwise tokens never part.  In a large node the first of them goes on
     for all, paired with each, so that branching ends once every node is small.
     """
     tokens = sets.select("key", "tokens")
-    members, found = sets.select("key", F.explode("nodes").alias("node")), None
+    members, small, found = sets.select("key", F.explode("nodes").alias("node")), None, None
     for depth in count():
         counts = members.groupBy("node").agg(F.count("*").alias("members")).filter("members > 1")
         shared = materialize(members.join(counts, "node"), "nodes")
-        pairs = _pairs_in_small_nodes(shared.filter(F.col("members") <= SMALL_NODE))
+        few = shared.filter(F.col("members") <= SMALL_NODE).select("node", "key")
+        small = few if small is None else small.unionByName(few)
         large = shared.filter(F.col("members") > SMALL_NODE)
-        more = not large.isEmpty()
-        if more:
-            large = materialize(large.join(tokens, "key"), "large-nodes")
-            row = F.xxhash64("tokens").alias("row")
-            equal = large.select("*", row).join(large.groupBy(row).agg(F.min("key").alias("first")), "row")
-            pairs = (pairs.unionByName(_links_to_typical(large))
-                     .unionByName(equal.filter("key <> first").select(F.col("key").alias("a"), F.col("first").alias("b"))))
-            members = (equal.filter("key = first").select("key", "node", "members", "tokens")
-                       .mapInArrow(_branch_on(4 ** max(0, depth - 3)), "key long, node long"))
+        if large.isEmpty():
+            return small, found
+        large = materialize(large.join(tokens, "key"), "large-nodes")
+        typical, alike = (materialize(part, "typical-sets") for part in _large_nodes(large))
+        row = F.xxhash64("tokens").alias("row")
+        equal = large.select("*", row).join(large.groupBy(row).agg(F.min("key").alias("first")), "row")
+        pairs = large.join(typical, "node").filter("key <> b").select(F.col("key").alias("a"), "b", _same_tokens("tokens", "typical").alias("same"))
+        pairs = pairs.unionByName(equal.filter("key <> first").select(F.col("key").alias("a"), F.col("first").alias("b"), F.lit(TOKENS).alias("same")))
         found = pairs if found is None else found.unionByName(pairs)
-        if not more:
-            break
-    pairs = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    same = F.size(F.filter(F.zip_with("tokens_a", "tokens_b", lambda x, y: x == y), lambda s: s)) / TOKENS
-    return (pairs.join(tokens.select(F.col("key").alias("a"), F.col("tokens").alias("tokens_a")), "a")
-            .join(tokens.select(F.col("key").alias("b"), F.col("tokens").alias("tokens_b")), "b")
-            .select("a", "b", same.alias("alike")).filter(F.col("alike") >= threshold - LOOKS_SIMILAR))
+        members = equal.filter("key = first").join(alike, "node").select("key", "node", "members", "tokens", "alike").mapInArrow(
+            _branch_on(depth, threshold), "key long, node long")
+
+
+def _by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by node into one batch per node."""
+    rest = None
+    for batch in batches:
+        batch = batch if rest is None else pa.concat_batches([rest, batch])
+        nodes = batch.column("node").to_numpy()
+        cuts = [0, *(np.flatnonzero(nodes[1:] != nodes[:-1]) + 1).tolist()]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            yield batch.slice(start, end - start)
+        rest = batch.slice(cuts[-1])
+    if rest is not None and rest.num_rows:
+        yield rest
+
+
+def _spanning_pairs(tokens: np.ndarray, _: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
+    """The fewest pairs, each as alike as possible, that connect all sets which look similar."""
+    outside, best, partner, at = np.ones(len(tokens), dtype=bool), np.full(len(tokens), -1), np.zeros(len(tokens), dtype=int), 0
+    for _ in range(len(tokens) - 1):
+        outside[at] = False
+        same = (tokens == tokens[at]).sum(axis=1)
+        closer = outside & (same > best)
+        best[closer], partner[closer] = same[closer], at
+        at = int(np.where(outside, best, -2).argmax())
+        if best[at] >= least:
+            yield int(partner[at]), at, int(best[at])
+
+
+def _pairs_between_groups(tokens: np.ndarray, groups: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
+    """All pairs of different groups that look similar."""
+    names, sizes = np.unique(groups, return_counts=True)
+    largest, places = groups == names[sizes.argmax()], np.arange(len(groups))
+    for at in np.flatnonzero(~largest).tolist():
+        same = (tokens == tokens[at]).sum(axis=1)
+        for other in np.flatnonzero((same >= least) & (groups != groups[at]) & (largest | (places > at))).tolist():
+            yield at, other, int(same[other])
+
+
+def _compare_in_nodes(nodes: DataFrame, sets: DataFrame, pairs_of, least: int) -> DataFrame:
+    """Compare the sets of each small node (``node``, ``key``, ``root``) inside one task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def out() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["a", "b", "same"])
+        found: list[tuple[int, int, int]] = []
+        for node in _by_node(batches):
+            keys = node.column("key").to_pylist()
+            tokens = node.column("tokens").flatten().to_numpy().reshape(-1, TOKENS)
+            found += [(keys[a], keys[b], same) for a, b, same in pairs_of(tokens, node.column("root").to_numpy(), least)]
+            if len(found) > 50_000:
+                yield out()
+                found.clear()
+        if found:
+            yield out()
+    rows = nodes.join(sets.select("key", "tokens"), "key").select("node", "key", "root", "tokens")
+    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(run, "a long, b long, same long")
 
 
 def _full_sets(width: int):
@@ -167,10 +233,59 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataF
 
 
 def _best_pairs(pairs: DataFrame) -> DataFrame:
-    """For each set, its most similar partner."""
-    ends = pairs.select(F.col("a").alias("end"), "a", "b", "alike").unionByName(pairs.select(F.col("b").alias("end"), "a", "b", "alike"))
-    best = ends.groupBy("end").agg(F.max(F.struct("alike", "a", "b")).alias("best"))
-    return best.select("best.a", "best.b").distinct()
+    """For each group, the most alike pair that leaves it."""
+    ends = pairs.select(F.explode(F.array("root_a", "root_b")).alias("end"), "same", "a", "b")
+    return ends.groupBy("end").agg(F.max(F.struct("same", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
+
+
+class _Groups:
+    """Sets joined by confirmed links; ``roots`` has the smallest key of each set that isn't its own."""
+
+    def __init__(self, shingles: DataFrame, threshold: float):
+        self.shingles, self.threshold, self.roots = shingles, threshold, None
+
+    def root_of(self, rows: DataFrame, key: str, root: str) -> DataFrame:
+        if self.roots is None:
+            return rows.withColumn(root, F.col(key))
+        own = self.roots.select(F.col("node").alias(key), F.col("component").alias("_root"))
+        return rows.join(own, key, "left").withColumn(root, F.coalesce("_root", key)).drop("_root")
+
+    def apart(self, pairs: DataFrame) -> DataFrame:
+        return self.root_of(self.root_of(pairs, "a", "root_a"), "b", "root_b").filter("root_a <> root_b")
+
+    def join(self, pairs: DataFrame) -> None:
+        """Confirm pairs on full sets and join the groups that they link."""
+        links = self.apart(materialize(_confirmed(pairs, self.shingles, self.threshold), "links"))
+        new = connected_components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+        if self.roots is None:
+            self.roots = new
+        else:
+            old = self.roots.withColumnRenamed("component", "middle").join(new.withColumnRenamed("node", "middle"), "middle", "left")
+            self.roots = materialize(old.select("node", F.coalesce("component", "middle").alias("component")).unionByName(new), "groups")
+
+
+def _sieve(keys: DataFrame) -> np.ndarray:
+    """A bit for each hash of ``text_key``, of fixed size: most texts that no pair needs fail it."""
+    place = F.col("text_key").bitwiseAND((1 << SIEVE_BITS) - 1)
+    words = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(text_key & 63 as int)))").alias("bits"))
+    sieve = np.zeros(1 << (SIEVE_BITS - 6), dtype=np.int64)
+    found = words.toArrow()
+    sieve[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return sieve.view(np.uint8)
+
+
+def _needed_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """One text for each ``key`` of ``sample``, moving few of the others."""
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(sample))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("text_key").to_numpy() & ((1 << SIEVE_BITS) - 1)
+            yield batch.filter(pa.array(sieve.value[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).filter("text is not null")
+    passed = texts.mapInArrow(run, "doc_id long, text string, text_key long")
+    return passed.join(sample.withColumnsRenamed({"doc_id": "sample_id", "text_key": "sample_text"}),
+                       F.col("doc_id").eqNullSafe(F.col("sample_id")) & (F.col("text_key") == F.col("sample_text"))).select("key", "text")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, trees: int = 16) -> DataFrame:
@@ -181,37 +296,41 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tre
     words has one shingle of all its words; an empty or null text has none and is linked
     with nothing.  Returns a row for each input row: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest ``doc_id`` that links reach, the row's own included),
-    ``kept`` (whether it is the row's own) and ``text_key``, a hash of the text.  Repeated rows stay repeated.  A null
-    ``doc_id`` never represents a group that has another and is kept only where all of a
-    group's ids are null.
+    ``kept`` (whether it is the row's own) and ``text_key``, a hash of the text.  Repeated
+    rows stay repeated.  A null ``doc_id`` never represents a group that has another and is
+    kept only where all of a group's ids are null.
 
     Links are confirmed on full sets, so none is wrong.  A pair right at the threshold
-    meets in some tree with a chance of about ``1 - 0.36 ** trees``.  A set that is
-    already in a group is not compared again with the rest of that group.
+    meets in some tree with a chance of about ``1 - 0.36 ** trees``, and a little more
+    rarely among thousands of texts that are all nearly as alike.  A set that is already
+    in a group is not compared again with the rest of that group.
     """
     described = materialize(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
         _describe(width, trees), "doc_id long, text_key long, key long, n_shingles long, tokens array<short>, nodes array<long>"), "described")
     sets = materialize(described.filter("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("sample"),
         F.any_value("tokens").alias("tokens"), F.any_value("nodes").alias("nodes")), "sets")
-    pairs = materialize(_candidates(sets, threshold), "pairs")
-
-    paired = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
-    sample = materialize(sets.join(paired, "key", "left_semi").select(  # of known size, so that a small one spares the texts a shuffle
-        "key", F.col("sample.doc_id").alias("sample_id"), F.col("sample.text_key").alias("sample_text")), "samples")
-    texts = docs.select("doc_id", "text").join(sample, F.col("doc_id").eqNullSafe(F.col("sample_id"))
-                                               & (F.xxhash64("text") == F.col("sample_text"))).select("key", "text")
+    least = ceil((threshold - LOOKS_SIMILAR) * TOKENS)
+    nodes, found = _nodes(sets, threshold)
+    spanning = _compare_in_nodes(nodes.withColumn("root", F.col("key")), sets, _spanning_pairs, least)
+    pairs = spanning if found is None else spanning.unionByName(found.filter(F.col("same") >= least))
+    pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.col("same").cast("int").alias("same")).distinct(), "pairs")
+
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    sample = materialize(sets.join(paired, "key", "left_semi").select("key", "sample.*"), "samples")
+    texts = _needed_texts(docs, sample)
     shingles = materialize(texts.mapInArrow(_full_sets(width), "key long, shingles array<long>").dropDuplicates(["key"]), "shingles")
 
-    links = materialize(_confirmed(_best_pairs(pairs), shingles, threshold), "links")
-    groups = connected_components(links)
-    root = lambda end: groups.select(F.col("key").alias(end), F.col("root").alias(f"root_{end}"))
-    apart = (pairs.join(root("a"), "a", "left").join(root("b"), "b", "left")
-             .filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
-    links = links.unionByName(materialize(_confirmed(apart, shingles, threshold), "links"))
-    groups = connected_components(links)
+    groups = _Groups(shingles, threshold)
+    groups.join(_best_pairs(groups.apart(pairs)))
+    groups.join(_best_pairs(groups.apart(pairs)))
+    groups.join(groups.apart(pairs).select("a", "b"))
+    placed = materialize(groups.root_of(nodes, "key", "root"), "placed-nodes")
+    mixed = placed.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("node")
+    others = _compare_in_nodes(placed.join(mixed, "node", "left_semi"), sets, _pairs_between_groups, least)
+    groups.join(others.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
 
-    placed = sets.select("key", "first_id").join(groups, "key", "left").select("key", "first_id", F.coalesce("root", "key").alias("root"))
+    placed = groups.root_of(sets.select("key", "first_id"), "key", "root")
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     ids = materialize(placed.join(smallest, "root").select("key", "component_id"), "groups")
     return (described.select("doc_id", "key", "n_shingles", "text_key").join(ids, "key", "left")
