@@ -30,7 +30,7 @@ from ferrule.sources.tables import materialize, read_table
 
 TOKENS = 128
 FIRST_LEVELS = 3
-SMALL_NODE = 64
+SMALL_NODE = 512
 TYPICAL_EVERY = 4
 LOOKS_SIMILAR = 0.15
 SIEVE_BITS = 25
@@ -89,7 +89,7 @@ def _describe(width: int, trees: int):
     return run
 
 
-def _branch_on(depth: int, threshold: float):
+def _branch_on(depth: int, threshold: float, small_node: int):
     """Take the sets of large nodes further down, until most nodes should be small.
 
     Where two sets of a node are mostly less alike than ``threshold``, links are rare, so
@@ -102,7 +102,7 @@ def _branch_on(depth: int, threshold: float):
                 continue
             tokens = batch.column("tokens").flatten().to_numpy().reshape(-1, TOKENS)
             nodes = batch.column("node").to_numpy().view(np.uint64)
-            excess, alike = np.log(batch.column("members").to_numpy() / SMALL_NODE), batch.column("alike").to_numpy()
+            excess, alike = np.log(batch.column("members").to_numpy() / small_node), batch.column("alike").to_numpy()
             rare = alike < threshold
             levels = np.ceil(np.where(rare, excess / -np.log(np.clip(alike, 0.1, threshold)), 2.0 ** depth * (6 * excess + 1))).astype(int)
             for widen, n in sorted(set(zip(rare.tolist(), levels.tolist(), strict=True))):
@@ -131,31 +131,31 @@ def _large_nodes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.select("node", F.col("typical.key").alias("b"), F.col("typical.tokens").alias("typical")), judged.select("node", "alike")
 
 
-def _nodes(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+def _nodes(sets: DataFrame, threshold: float, small_node: int) -> tuple[DataFrame, DataFrame]:
     """Sets (``key``) in each small ``node``, and pairs found in large nodes on the way.
 
     Sets with equal minwise tokens never part.  In a large node the first of them goes on
     for all, paired with each, so that branching ends once every node is small.
     """
-    tokens = sets.select("key", "tokens")
+    row = F.xxhash64("tokens").alias("row")
+    firsts = sets.groupBy(row).agg(F.min("key").alias("first"))
+    tokens = materialize(sets.select("key", "tokens", row).join(firsts, "row").drop("row"), "tokens")
     members, small, found = sets.select("key", F.explode("nodes").alias("node")), None, None
     for depth in count():
         counts = members.groupBy("node").agg(F.count("*").alias("members")).filter("members > 1")
         shared = materialize(members.join(counts, "node"), "nodes")
-        few = shared.filter(F.col("members") <= SMALL_NODE).select("node", "key")
+        few = shared.filter(F.col("members") <= small_node).select("node", "key")
         small = few if small is None else small.unionByName(few)
-        large = shared.filter(F.col("members") > SMALL_NODE)
+        large = shared.filter(F.col("members") > small_node)
         if large.isEmpty():
             return small, found
         large = materialize(large.join(tokens, "key"), "large-nodes")
         typical, alike = (materialize(part, "typical-sets") for part in _large_nodes(large))
-        row = F.xxhash64("tokens").alias("row")
-        equal = large.select("*", row).join(large.groupBy(row).agg(F.min("key").alias("first")), "row")
         pairs = large.join(typical, "node").filter("key <> b").select(F.col("key").alias("a"), "b", _same_tokens("tokens", "typical").alias("same"))
-        pairs = pairs.unionByName(equal.filter("key <> first").select(F.col("key").alias("a"), F.col("first").alias("b"), F.lit(TOKENS).alias("same")))
+        pairs = pairs.unionByName(large.filter("key <> first").select(F.col("key").alias("a"), F.col("first").alias("b"), F.lit(TOKENS).alias("same")))
         found = pairs if found is None else found.unionByName(pairs)
-        members = equal.filter("key = first").join(alike, "node").select("key", "node", "members", "tokens", "alike").mapInArrow(
-            _branch_on(depth, threshold), "key long, node long")
+        members = large.filter("key = first").join(alike, "node").select("key", "node", "members", "tokens", "alike").mapInArrow(
+            _branch_on(depth, threshold, small_node), "key long, node long")
 
 
 def _by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,7 +288,8 @@ def _needed_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
                        F.col("doc_id").eqNullSafe(F.col("sample_id")) & (F.col("text_key") == F.col("sample_text"))).select("key", "text")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, trees: int = 16) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, trees: int = 16,
+                    small_node: int = SMALL_NODE) -> DataFrame:
     """Group the rows of ``docs`` (``doc_id``, ``text``) by similar text.
 
     Two texts are linked if the Jaccard similarity of their sets of ``width``-word
@@ -303,7 +304,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tre
     Links are confirmed on full sets, so none is wrong.  A pair right at the threshold
     meets in some tree with a chance of about ``1 - 0.36 ** trees``, and a little more
     rarely among thousands of texts that are all nearly as alike.  A set that is already
-    in a group is not compared again with the rest of that group.
+    in a group is not compared again with the rest of that group.  Nodes of up to
+    ``small_node`` sets are compared exhaustively, each inside one task.
     """
     described = materialize(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
         _describe(width, trees), "doc_id long, text_key long, key long, n_shingles long, tokens array<short>, nodes array<long>"), "described")
@@ -311,7 +313,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tre
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("sample"),
         F.any_value("tokens").alias("tokens"), F.any_value("nodes").alias("nodes")), "sets")
     least = ceil((threshold - LOOKS_SIMILAR) * TOKENS)
-    nodes, found = _nodes(sets, threshold)
+    nodes, found = _nodes(sets, threshold, small_node)
     spanning = _compare_in_nodes(nodes.withColumn("root", F.col("key")), sets, _spanning_pairs, least)
     pairs = spanning if found is None else spanning.unionByName(found.filter(F.col("same") >= least))
     pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.col("same").cast("int").alias("same")).distinct(), "pairs")

@@ -4,14 +4,14 @@ import random
 
 import numpy as np
 
-from ferrule.llm.near_duplicates import SMALL_NODE, TOKENS, _pairs_between_groups, _spanning_pairs, near_duplicates
+from ferrule.llm.near_duplicates import TOKENS, _pairs_between_groups, _spanning_pairs, near_duplicates
 
 
 def test_pairs_inside_a_large_group_are_found(spark):
-    """800 texts share most shingles, but only 400 pairs of them share enough."""
+    """300 texts share most shingles, but only 150 pairs of them share enough."""
     draw, texts = random.Random(5), []
     common = [f"c{i}" for i in range(100)]
-    for pair in range(400):
+    for pair in range(150):
         own = [f"p{pair}x{i}" for i in range(4)]
         for half in range(2):
             words = common + own + [f"p{pair}h{half}x{i}" for i in range(11)]
@@ -20,10 +20,9 @@ def test_pairs_inside_a_large_group_are_found(spark):
     alike = [len(sets[0] & s) / len(sets[0] | s) for s in sets[1:3]]
     assert alike[0] >= 0.8 > alike[1] > 0.74
     draw.shuffle(texts)
-    assert len(texts) > 12 * SMALL_NODE
-    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), width=1).collect()}
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), width=1, small_node=16).collect()}
     assert all(root in (i, i - i % 2) for i, root in got.items()), "no group holds two pairs"
-    assert sum(got[i] == i - 1 for i in range(1, 800, 2)) >= 0.9 * 400
+    assert sum(got[i] == i - 1 for i in range(1, 300, 2)) >= 0.9 * 150
 
 
 def test_a_node_names_few_pairs_and_then_what_is_left():
