@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ferrule.operators.ml import assemble
 from ferrule.session import persist_adaptive
+from ferrule.sources.csv import read_csv
+from ferrule.sources.profile import profile_columns
 from ferrule.sources.tables import read_table
 
 # The admission and stay measures the clustering uses.
@@ -76,3 +78,8 @@ def hospital_kmeans_centres(spark: SparkSession, base_dir: str, k: int = 2, seed
             for f, v in zip(CLUSTER_FEATURES, centre)]
     points.unpersist()
     return spark.createDataFrame(rows, "cluster int, measure string, value double")
+
+
+def inferred_profile_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """Inferred type and value profile of each column of encounters in CSV text with a header."""
+    return profile_columns(read_csv(spark, path, escape='"'))

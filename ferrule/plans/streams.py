@@ -282,22 +282,31 @@ FROM bike_trips GROUP BY ALL
 """
 
 
-def post_stream_sessions(spark: SparkSession, base_dir: str, quiet_minutes: int = 30) -> DataFrame:
-    """Each user's posts in sessions that end after ``quiet_minutes`` without a post.
+def sessions(posts: DataFrame, quiet_minutes: int = 30) -> DataFrame:
+    """Each user's posts (a stream with event time ``ts``) in sessions parted by ``quiet_minutes`` or more.
 
-    A late post may extend a session or join two.  So a session is written, once, when no
-    post can change it any more; those still open at the end of the input are read from
-    the query's state.  Posts delivered again count once.
+    A late post may extend a session or join two.  Posts delivered again count once.
     """
-    table, ckpt = _run_dirs(spark, "post-stream-sessions")
-    posts = post_stream(spark, base_dir).dropDuplicates(["post_id", "ts"])
     quiet = f"{quiet_minutes * 60 - 1}.999999 seconds"  # posts exactly quiet_minutes apart are in two sessions
-    sessions = posts.groupBy("user_handle", F.session_window("ts", quiet).alias("session")).agg(
-        F.max("ts").alias("last_post"), F.count(F.lit(1)).alias("posts"))
-    columns = ["user_handle", F.col("session.start").alias("session_start")]
-    append_to_table(sessions.select(*columns, "last_post", "posts"), table, ckpt)
-    still_open = read_open_aggregates(spark, ckpt, "sessionWindowStateStoreSaveExec").withColumnRenamed("session_window", "session")
-    return spark.read.parquet(table).unionByName(still_open.select(*columns, F.col("max").alias("last_post"), F.col("count").alias("posts")))
+    return (posts.dropDuplicates(["post_id", "ts"]).groupBy("user_handle", F.session_window("ts", quiet).alias("session"))
+            .agg(F.max("ts").alias("last_post"), F.count(F.lit(1)).alias("posts"))
+            .select("user_handle", F.col("session.start").alias("session_start"), "last_post", "posts"))
+
+
+def open_sessions(state: DataFrame) -> DataFrame:
+    """Sessions that the state of a :func:`sessions` query still holds."""
+    return state.select("user_handle", F.col("session_window.start").alias("session_start"), F.col("max").alias("last_post"), F.col("count").alias("posts"))
+
+
+def post_stream_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's posts in sessions of activity that end after 30 quiet minutes.
+
+    A session is written, once, when no post can change it any more.  Those still open at
+    the end of the input are read from the query's state.
+    """
+    table, ckpt = _run_dirs(spark, "post-stream-sessions")
+    append_to_table(sessions(post_stream(spark, base_dir)), table, ckpt)
+    return spark.read.parquet(table).unionByName(open_sessions(read_open_aggregates(spark, ckpt, "sessionWindowStateStoreSaveExec")))
 
 
 POST_STREAM_SESSIONS_SQL = """

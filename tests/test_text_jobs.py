@@ -2,6 +2,7 @@
 
 import os
 
+from ferrule.operators.text import char_count
 from ferrule.plans.cars import car_catalog_from_text, car_specs_from_text
 from ferrule.plans.cups import cup_editions_from_text
 from ferrule.plans.friends import mutual_friends_from_text
@@ -103,3 +104,8 @@ def test_car_specs_and_catalog(spark):
     assert got[1][:8] == ("corda", "four", 97, 3.33, 3.66, 71, 4040, None)
     desc = car_catalog_from_text(spark, path).collect()
     assert len(desc) == 26 and desc[0].col_name == "symboling" and desc[0].data_type == "int"
+
+
+def test_every_kind_of_line_end_is_left_out(spark):
+    lines = spark.createDataFrame([("a\rb\r\nc\n\r\r",), (None,)], "text string")
+    assert {(r.ch, r.n) for r in char_count(lines, "text", drop_line_ends=True).collect()} == {("a", 1), ("b", 1), ("c", 1)}
