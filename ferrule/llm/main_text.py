@@ -34,6 +34,14 @@ BOILERPLATE = re.compile(
     r"pager|pagination|popup|promo\w*|related|recommended|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
     r"(?:[_-](?:area|bar|block|box|buttons?|container|inner|links?|list|section|slot|unit|wrap|wrapper))?(?:[_-]?\d[\dx]*)?", re.IGNORECASE)
 
+#: Names of link lists and tools.  Inside an article such an element stays if it holds prose.
+TOOLS = re.compile(r"(?:main|top|social|page)?[_-]?(?:banner|header|pager|shar(?:e|ing)|social|toolbar|widget)(?:[_-]\w+)*", re.IGNORECASE)
+PROSE = 100
+
+
+def _is_prose(text: str, linked: int) -> bool:
+    return len(text) >= PROSE and 3 * linked < len(text)
+
 
 def _attributes(rest: str) -> dict[str, str]:
     return {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in NAMES.finditer(rest)}
@@ -45,11 +53,14 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     Tolerates missing and stray end tags.  Menus, headers and footers of the page, forms,
     notices, adverts and comments are left out; a heading inside an article stays.  A form
     or an element named like an advert stays if it holds an article or main element, or,
-    on a page without these, most of the text.
+    on a page without these, most of the text.  One named like a toolbar stays inside an
+    article if it holds prose.
     """
     articles: list[frozenset[int]] = []
-    found = list(_marked_blocks(html, articles))
+    tools: set[int] = set()
+    found = list(_marked_blocks(html, articles, tools))
     kept = set().union(*articles)
+    kept |= {element for _, text, linked, doubtful in found if _is_prose(text, linked) for element in doubtful & tools}
     if not articles:
         sizes: dict[int, int] = {}
         for _, text, _, doubtful in found:
@@ -59,8 +70,12 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     return [(path, text, linked) for path, text, linked, doubtful in found if doubtful <= kept]
 
 
-def _marked_blocks(html: str, articles: list[frozenset[int]]) -> Iterator[tuple[tuple[str, ...], str, int, frozenset[int]]]:
-    """Blocks with the doubtful elements around them; ``articles`` gets those around each article."""
+def _marked_blocks(html: str, articles: list[frozenset[int]],
+                   tools: set[int]) -> Iterator[tuple[tuple[str, ...], str, int, frozenset[int]]]:
+    """Blocks with the doubtful elements around them.
+
+    ``articles`` gets those around each article, ``tools`` those inside one that are named like toolbars.
+    """
     opened: list[tuple[str, str, bool, frozenset[int]]] = []
     parts: list[str] = []
     linked = at = 0
@@ -112,20 +127,29 @@ def _marked_blocks(html: str, articles: list[frozenset[int]]) -> Iterator[tuple[
         if tag in ("article", "main"):
             if not outside and not within:  # comments inside an article may be articles too
                 articles.append(around)
-        elif tag == "form" or tag not in ("html", "body") and any(
-                BOILERPLATE.fullmatch(name) for key in ("class", "id", "role") for name in names.get(key, "").split()):
-            around |= {at}
+        elif tag == "form" or tag not in ("html", "body"):
+            named = [name for key in ("class", "id", "role") for name in names.get(key, "").split() if BOILERPLATE.fullmatch(name)]
+            if tag == "form" or named:
+                around |= {at}
+            if tag != "form" and within and all(TOOLS.fullmatch(name) for name in named):
+                tools.add(at)
         kind = re.sub(r"\d+", "", ".".join([tag, *sorted(names.get("class", "").split())]))
         opened.append((tag, kind, outside, around))
     add(html[at:])
     yield from finish()
 
 
+def _holds(container: str, path: tuple[str, ...]) -> bool:
+    return not container or (">".join(path) + ">").startswith(container + ">")
+
+
 def _best_container(held: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, dict[str, int]]:
-    """The deepest container with nearly all of the article's text, and how much of it each one holds.
+    """The container of the article's text, and how much of that text each container holds.
 
     That text is what article and main elements hold, or all of the page where this is
-    less than half.  Nothing inside an article is chosen, so that its heading stays.
+    less than half.  The search starts at the deepest container with nearly all of it and
+    goes up, as far as parents add text without links, to take in headings, leads and
+    closing words.  Nothing inside an article is chosen, nor a whole page for a few words.
     """
     plain = [(path, max(0, len(text) - 2 * linked)) for path, text, linked in held]
     inside = [(path, size) for path, size in plain if any(name.split(".")[0] in ("article", "main") for name in path)]
@@ -140,15 +164,29 @@ def _best_container(held: list[tuple[tuple[str, ...], str, int]]) -> tuple[str,
                 break
     total = sum(size for _, size in plain)
     full = [name for name, size in sizes.items() if total and size >= NEARLY_ALL * total]
-    return max(sorted(full), key=lambda name: name.count(">"), default=""), sizes
+    best = max(sorted(full), key=lambda name: name.count(">"), default="")
+    while ">" in best:
+        parent = best.rpartition(">")[0]
+        added = [linked for path, _, linked in held if _holds(parent, path) and not _holds(best, path)]
+        if parent.rpartition(">")[2].split(".")[0] in ("body", "html") or any(added):
+            break
+        best = parent
+    return best, sizes
 
 
 def text_at(html: str, paths: list[str]) -> str:
-    """Blocks under the first of ``paths`` with most of the article, or under the page's own best one."""
+    """Blocks under the first of ``paths`` that suits the page, or under the page's own best container.
+
+    A path suits if it holds most of the article and leaves out no prose of the page's own container.
+    """
     held = blocks(html)
     own, sizes = _best_container(held)
-    best = next((path for path in paths if 2 * sizes.get(path, 0) > sizes.get(own, 0) and not own.startswith(path + ">")), own)
-    return "\n\n".join(text for path, text, _ in held if not best or (">".join(path) + ">").startswith(best + ">"))
+
+    def suits(path: str) -> bool:
+        return 2 * sizes.get(path, 0) > sizes.get(own, 0) and not own.startswith(path + ">") and not any(
+            _is_prose(text, linked) for at, text, linked in held if _holds(own, at) and not _holds(path, at))
+    best = next(filter(suits, paths), own)
+    return "\n\n".join(text for path, text, _ in held if _holds(best, path))
 
 
 def _vote(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
