@@ -24,16 +24,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrule.llm.tokens import mix, shingle_sets
+from ferrule.llm.tokens import mix, shingle_sets, sieve
 from ferrule.operators.forests import connected_components
 from ferrule.sources.tables import materialize, read_table
 
 TOKENS = 128
 FIRST_LEVELS = 3
-SMALL_NODE = 512
+SMALL_NODE = 2048
 TYPICAL_EVERY = 4
 LOOKS_SIMILAR = 0.15
-SIEVE_BITS = 25
 
 _SEEDS = np.random.Generator(np.random.PCG64(21)).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
 
@@ -264,28 +263,12 @@ class _Groups:
             self.roots = materialize(old.select("node", F.coalesce("component", "middle").alias("component")).unionByName(new), "groups")
 
 
-def _sieve(keys: DataFrame) -> np.ndarray:
-    """A bit for each hash of ``text_key``, of fixed size: most texts that no pair needs fail it."""
-    place = F.col("text_key").bitwiseAND((1 << SIEVE_BITS) - 1)
-    words = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(text_key & 63 as int)))").alias("bits"))
-    sieve = np.zeros(1 << (SIEVE_BITS - 6), dtype=np.int64)
-    found = words.toArrow()
-    sieve[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-    return sieve.view(np.uint8)
-
-
 def _needed_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """One text for each ``key`` of ``sample``, moving few of the others."""
-    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(sample))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = batch.column("text_key").to_numpy() & ((1 << SIEVE_BITS) - 1)
-            yield batch.filter(pa.array(sieve.value[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).filter("text is not null")
-    passed = texts.mapInArrow(run, "doc_id long, text string, text_key long")
-    return passed.join(sample.withColumnsRenamed({"doc_id": "sample_id", "text_key": "sample_text"}),
-                       F.col("doc_id").eqNullSafe(F.col("sample_id")) & (F.col("text_key") == F.col("sample_text"))).select("key", "text")
+    return texts.filter(sieve(sample)("text_key")).join(
+        sample.withColumnsRenamed({"doc_id": "sample_id", "text_key": "sample_text"}),
+        F.col("doc_id").eqNullSafe(F.col("sample_id")) & (F.col("text_key") == F.col("sample_text"))).select("key", "text")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, trees: int = 16,

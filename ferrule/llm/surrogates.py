@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrule.llm.tokens import sieve
 from ferrule.sources.tables import materialize, read_table
 
 EMAIL = re.compile(r"(?<![\w.+%-])[\w.+%-]+@[\w-]+(?:\.[\w-]+)+")
@@ -144,7 +145,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     if not again.isEmpty():
         own = (texts.filter("text is not null").select(text_key, "text").mapInPandas(pairs, "text_key long, kind string, value string").distinct()
                .join(again, ["kind", "value"]).groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws("\n", "kind", "value"), "attempt"))).alias("again")))
-        held = texts.withColumn("text_key", text_key).join(own, "text_key", "left").select("doc_id", "text", "again")
+        own = materialize(own, "redrawn-texts")
+        keyed = texts.withColumn("text_key", text_key).withColumn("some", sieve(own)("text_key"))
+        held = (keyed.filter("some").join(own, "text_key", "left").select("doc_id", "text", "again")
+                .unionByName(keyed.filter("not some").select("doc_id", "text", redrawn.alias("again"))))
 
     @F.pandas_udf("struct<text:string,n:long>")
     def rewrite(text: pd.Series, again: pd.Series) -> pd.DataFrame:

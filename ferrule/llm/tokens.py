@@ -11,13 +11,16 @@ from collections.abc import Iterator
 from typing import AnyStr
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
+SIEVE_BITS = 25
+
 _BLOCK_BYTES = 1 << 20
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
@@ -58,6 +61,25 @@ def pieces(text: AnyStr, outside: re.Pattern[AnyStr], size: int = _BLOCK_BYTES)
         start = end
 
 
+def sieve(keys: DataFrame):
+    """A function of a ``text_key`` column that holds for all of ``keys`` and for few others.
+
+    It looks up one bit per hash in a table of fixed size, 4 MB.  So the few texts that a
+    join needs can be picked before the others are shuffled, at any number of documents.
+    """
+    place = F.col("text_key").bitwiseAND((1 << SIEVE_BITS) - 1)
+    found = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(text_key & 63 as int)))").alias("bits")).toArrow()
+    words = np.zeros(1 << (SIEVE_BITS - 6), dtype=np.int64)
+    words[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    table = keys.sparkSession.sparkContext.broadcast(words.view(np.uint8))
+
+    @F.pandas_udf("boolean")
+    def passes(text_key: pd.Series) -> pd.Series:
+        at = text_key.to_numpy() & ((1 << SIEVE_BITS) - 1)
+        return pd.Series(table.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
+    return passes
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that close values differ everywhere."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
