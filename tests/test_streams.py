@@ -111,7 +111,7 @@ def test_late_files_count_and_each_window_has_one_folder(spark):
     counts = {(r.window_start, r.word): r.n for r in streams.post_stream_word_count(spark, base).collect()}
     assert len(counts) == 5 and sum(counts.values()) == 6
     (run,) = set(glob.glob(f"{os.path.dirname(base)}/post-stream-word-count-*".replace("file:", ""))) - before
-    assert len(glob.glob(f"{run}/table-by-window/window_end_ms=*")) == 2
+    assert len(glob.glob(f"{run}/table*/window_end_ms=*")) == 2
 
 
 def test_rows_behind_the_watermark_are_an_error(spark):

@@ -39,10 +39,11 @@ def test_matches_typed_from_text_keeps_spaces_and_quotes(spark):
     rows = ('1,1962,1962-03-02T11:30:00,Group C,S,C,"rn"">Ostrel",7,5," Tarsa ", ,8261,2,4,R,A1,A2,17,OST,TAR\n'
             '2,1962,1962-03-09T18:45:00,Final,S,C,Ostrel,0,6,Tarsa, ,,0,3,R,A1,A2,18,OST,TAR\n')
     path = _file(spark, "matches", header + rows)
-    got = sorted(tuple(r) for r in matches_typed_from_text(spark, path).collect())
-    assert [r[4] for r in got] == ['rn">Ostrel', "Ostrel"]
-    assert [r[7] for r in got] == [" Tarsa ", "Tarsa"]
-    assert [r[8] for r in got] == [8261, None]
+    got = matches_typed_from_text(spark, path).orderBy("match_id").collect()
+    assert ",".join(got[0].__fields__) + "\n" == header
+    assert [r.home_team_name for r in got] == ['rn">Ostrel', "Ostrel"]
+    assert [r.away_team_name for r in got] == [" Tarsa ", "Tarsa"]
+    assert [r.attendance for r in got] == [8261, None]
 
 
 def test_survey_ingest_discards_malformed(spark, capsys):
