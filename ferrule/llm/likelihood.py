@@ -27,12 +27,26 @@ LEVELS_PER_OCTAVE = 64
 BLOCK_WORDS = 1 << 20
 
 
-def _row(**lists: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists.values()], names=list(lists))
+def _row(**values: pa.Array | bytes) -> pa.RecordBatch:
+    """One row; arrays become lists."""
+    return pa.RecordBatch.from_arrays([
+        pa.array([x], pa.binary()) if isinstance(x, bytes) else pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
+        for x in values.values()], names=list(values))
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers, most of them small, in few bytes: all their low bytes first, all high ones last."""
+    planes = np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, decompressed_size=4 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<i4").ravel()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for about ``BLOCK_WORDS`` words of text: the distinct ones, and which stands where."""
+    """One row for about ``BLOCK_WORDS`` words of text: the distinct ones, most frequent first, and which stands where."""
     for batch in batches:
         first, words, sizes = 0, [], []
         for row, hashes, bounds in hash_words(batch.column("text")):
@@ -41,8 +55,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             end = row + len(bounds) - 1
             if sum(map(len, words)) >= BLOCK_WORDS or end == batch.num_rows:
                 held, places, times = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+                order = np.argsort(-times, kind="stable")
+                rank = np.empty_like(order)
+                rank[order] = np.arange(len(order))
                 yield _row(doc_ids=batch.column("doc_id").slice(first, end - first), sizes=pa.array(np.concatenate(sizes), pa.int64()),
-                           words=pa.array(held.view(np.int64)), times=pa.array(times, pa.int64()), places=pa.array(places, pa.int32()))
+                           words=pa.array(held[order].view(np.int64)), times=pa.array(times[order], pa.int64()), places=_pack(rank[places]))
                 first, words, sizes = end, [], []
 
 
@@ -71,8 +88,9 @@ def word_classes(words: DataFrame) -> DataFrame:
     return classed.join(weights, "class").select("word", "times", "class", F.log(F.col("times") / F.col("weight")).alias("share"))
 
 
-def _triples(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _triples(packed: bytes, bounds: np.ndarray) -> np.ndarray:
     """Number of the (left, right, middle) triple at each word; text ends count as EDGE."""
+    classes = np.frombuffer(packed, np.uint8).astype(np.int32)
     left, right = np.roll(classes, 1), np.roll(classes, -1)
     held = bounds[:-1] < bounds[1:]
     left[bounds[:-1][held]], right[bounds[1:][held] - 1] = EDGE, EDGE
@@ -83,31 +101,32 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(values, dtype=float))[bounds])
 
 
-def _lists(batch: pa.RecordBatch, *names: str) -> Iterator[list[pa.Array]]:
+def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[list[pa.Array | bytes]]:
     for i in range(batch.num_rows):
-        yield [batch.column(name)[i].values for name in names]
+        values = [batch.column(name)[i] for name in names]
+        yield [x.as_py() if pa.types.is_binary(x.type) else x.values for x in values]
 
 
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the words of each block by their triples, and add up their shares by document."""
+    """Replace the words of each block by their classes, a byte each, and add up their shares by document."""
     for batch in batches:
-        for doc_ids, sizes, places, at, own_class, own_share in _lists(batch, "doc_ids", "sizes", "places", "at", "class", "share"):
+        for doc_ids, sizes, places, at, own_class, own_share in _rows(batch, "doc_ids", "sizes", "places", "at", "class", "share"):
             bounds = np.append(0, np.cumsum(sizes.to_numpy()))
             classes, share = np.zeros(0, np.int64), np.zeros(0)
             if at is not None:
                 at = at.to_numpy()
                 classes, share = np.zeros(len(at), np.int64), np.zeros(len(at))
                 classes[at], share[at] = own_class.to_numpy(), own_share.to_numpy()
-            places = places.to_numpy()
+            places = _unpack(places, bounds[-1])
             yield _row(doc_ids=doc_ids, sizes=sizes, shares=pa.array(_sums(share[places], bounds)),
-                       triples=pa.array(_triples(classes[places], bounds), pa.int32()))
+                       classes=classes[places].astype(np.uint8).tobytes())
 
 
 def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(CLASSES ** 3, np.int64)
     for batch in batches:
-        for (triples,) in _lists(batch, "triples"):
-            found, times = np.unique(triples.to_numpy(), return_counts=True)
+        for sizes, classes in _rows(batch, "sizes", "classes"):
+            found, times = np.unique(_triples(classes, np.append(0, np.cumsum(sizes.to_numpy()))), return_counts=True)
             counts[found] += times
     held = np.flatnonzero(counts)
     for part in np.array_split(held, len(held) // 100_000 + 1):
@@ -157,16 +176,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     blocks = materialize(docs.select("doc_id", "text").mapInArrow(
-        _blocks, "doc_ids array<long>, sizes array<long>, words array<long>, times array<long>, places array<int>")
+        _blocks, "doc_ids array<long>, sizes array<long>, words array<long>, times array<long>, places binary")
         .withColumn("block", F.monotonically_increasing_id()), "word-blocks")
     words = materialize(blocks.select(F.explode(F.arrays_zip("words", "times")).alias("held"))
                         .groupBy(F.col("held.words").alias("word")).agg(F.sum("held.times").alias("times")), "words")
     found = (blocks.select("block", F.posexplode("words").alias("at", "word")).join(word_classes(words), "word")
              .groupBy("block").agg(*[F.collect_list(F.col(name).cast(kind)).alias(name) for name, kind in (("at", "int"), ("class", "tinyint"), ("share", "float"))]))
     numbered = materialize(blocks.select("block", "doc_ids", "sizes", "places").join(found, "block", "left").mapInArrow(
-        _numbered, "doc_ids array<long>, sizes array<long>, shares array<double>, triples array<int>"), "numbered-words")
+        _numbered, "doc_ids array<long>, sizes array<long>, shares array<double>, classes binary"), "numbered-words")
 
-    table = (numbered.select("triples").mapInArrow(_count_triples, "number long, times long")
+    table = (numbered.select("sizes", "classes").mapInArrow(_count_triples, "number long, times long")
              .groupBy("number").agg(F.sum("times").alias("times")).toArrow())
     triples = np.zeros(CLASSES ** 3, np.int64)
     triples[table["number"].to_numpy()] = table["times"].to_numpy()
@@ -174,9 +193,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_ids, sizes, shares, triples in _lists(batch, "doc_ids", "sizes", "shares", "triples"):
+            for doc_ids, sizes, shares, classes in _rows(batch, "doc_ids", "sizes", "shares", "classes"):
                 bounds = np.append(0, np.cumsum(sizes.to_numpy()))
-                sums = _sums(model.value[triples.to_numpy()], bounds) + shares.to_numpy()
+                sums = _sums(model.value[_triples(classes, bounds)], bounds) + shares.to_numpy()
                 yield pa.RecordBatch.from_arrays([doc_ids, sizes, pa.array(sums)], names=["doc_id", "n_tokens", "log_likelihood"])
     return (numbered.mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
             .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_tokens")))
