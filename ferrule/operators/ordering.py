@@ -75,3 +75,19 @@ def lowest_running_sum(df: DataFrame, group: Sequence[str], time: str, value: st
     before = F.sum("_total").over(Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     return (parts.withColumn("_reached", F.coalesce(before, F.lit(0)) + F.col("_lowest"))
             .groupBy(*group).agg(F.least(F.min("_reached"), F.lit(0)).alias("lowest")))
+
+
+def with_row_before(df: DataFrame, group: Sequence[str], order: Sequence[str], part: Column, before: str = "before") -> DataFrame:
+    """Add ``before``, a struct of the row right before in ``order`` within the group; null for its first row.
+
+    A group is cut by ``part``, which must not fall as ``order`` rises (a day, say).  Only
+    the last row of each part is carried over to the next one, so that a large group is
+    spread over several tasks.  Rows with a null in ``group`` are left out.
+    """
+    rows = df.withColumn("_part", part)
+    row = F.struct(*df.columns)
+    last = rows.groupBy(*group, "_part").agg(F.max_by(row, F.struct(*order)).alias("_last"))
+    carried = last.select(*group, "_part", F.lag("_last").over(Window.partitionBy(*group).orderBy("_part")).alias("_carried"))
+    inside = F.lag(row).over(Window.partitionBy(*group, "_part").orderBy(*order))
+    return (rows.join(carried, [*group, "_part"]).withColumn(before, F.coalesce(inside, "_carried"))
+            .select(*df.columns, before))

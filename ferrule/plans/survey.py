@@ -144,3 +144,37 @@ def survey_ingest_from_text(spark: SparkSession, path: str, out_dir: str | None
     write_csv(good, out, header=True, **SURVEY_TEXT_OPTIONS)
     print(f"survey ingest: {bad.count()} malformed records discarded", file=sys.stderr)
     return spark.read.schema(schema).options(**SURVEY_TEXT_OPTIONS).csv(out, header=True)
+
+
+QUESTIONS = ["self_employed", "family_history", "work_interfere", "no_employees", "remote_work", "tech_company",
+             "benefits", "care_options", "wellness_program", "leave"]
+
+
+def survey_treatment_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often people with each answer sought treatment, and how strongly each question is tied to it.
+
+    ``strength`` is the correlation ratio, from 0 (all answers alike) to 1 (the answer tells
+    all); null where all or none sought treatment.  Double submissions count once.
+    """
+    answers = _survey(spark, base_dir).distinct().unpivot("treatment", QUESTIONS, "question", "answer").filter("answer is not null")
+    counts = answers.groupBy("question", "answer").agg(
+        F.count("*").alias("n"), F.count_if(F.col("treatment") == "Yes").alias("treated"))
+    question = Window.partitionBy("question")
+    share, total = F.col("treated") / F.col("n"), F.sum("n").over(question)
+    overall = F.sum("treated").over(question) / total
+    spread = F.sum(F.col("n") * F.pow(F.col("treated_share") - F.col("overall"), F.lit(2))).over(question)
+    return (counts.withColumn("treated_share", share).withColumn("total", total).withColumn("overall", overall)
+            .select("question", "answer", "n", "treated_share",
+                    F.round(F.sqrt(F.try_divide(spread, F.col("total") * F.col("overall") * (1 - F.col("overall")))), 6).alias("strength")))
+
+
+SURVEY_TREATMENT_FACTORS_SQL = f"""
+WITH s AS (SELECT DISTINCT {_COLS_SQL} FROM survey_responses),
+a AS (UNPIVOT (SELECT treatment, {', '.join(QUESTIONS)} FROM s) ON {', '.join(QUESTIONS)} INTO NAME question VALUE answer),
+c AS (SELECT question, answer, count(*) AS n, avg(CASE WHEN treatment = 'Yes' THEN 1.0 ELSE 0.0 END) AS treated_share FROM a GROUP BY ALL),
+p AS (SELECT question, count(*) AS total, avg(CASE WHEN treatment = 'Yes' THEN 1.0 ELSE 0.0 END) AS overall FROM a GROUP BY ALL),
+t AS (SELECT question, sum(n * (treated_share - overall) ** 2) AS spread FROM c JOIN p USING (question) GROUP BY ALL)
+SELECT question, answer, n, treated_share,
+       CASE WHEN overall > 0 AND overall < 1 THEN round(sqrt(spread / (total * overall * (1 - overall))), 6) END AS strength
+FROM c JOIN p USING (question) JOIN t USING (question)
+"""

@@ -1,4 +1,4 @@
-"""Bike trips: parity classes, per-bike maxima, daily station counts, quantiles and sorts."""
+"""Bike trips: classes, counts, maxima, quantiles and sorts; moved bikes and expected demand."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.operators.aggregates import max_by_key, parity_counts
-from ferrule.operators.ordering import lowest_running_sum, sort_with_position
+from ferrule.operators.ordering import lowest_running_sum, sort_with_position, with_row_before
 from ferrule.session import scratch_path
 from ferrule.sources.tables import materialize, read_table
 from ferrule.sources.text import read_key_value_lines, write_lines
@@ -127,3 +127,65 @@ b AS (SELECT *, CAST(moment AS DATE) AS day, sum(change) OVER (PARTITION BY term
 SELECT terminal, day, count(*) FILTER (change < 0) AS taken, count(*) FILTER (change > 0) AS returned,
        CAST(greatest(0, -min(balance)) AS BIGINT) AS bikes_needed FROM b GROUP BY terminal, day
 """
+
+
+def bike_relocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves of bikes without a rental: a trip starts elsewhere than the bike's trip before it ended.
+
+    No move is shown where the end of the trip before is unknown, or later than the start of this one.
+    """
+    trips = (_trips(spark, base_dir).select("bike_id", "trip_id", "start_date", "start_terminal", "end_date", "end_terminal")
+             .filter("bike_id is not null").dropDuplicates(["trip_id"]))
+    return (with_row_before(trips, ["bike_id"], ["start_date", "trip_id"], F.to_date("start_date"))
+            .filter("before.end_terminal <> start_terminal and before.end_date <= start_date")
+            .select("bike_id", "trip_id", F.col("before.end_terminal").alias("from_terminal"), F.col("start_terminal").alias("to_terminal"),
+                    F.col("before.end_date").alias("parked_at"), F.col("start_date").alias("taken_at")))
+
+
+BIKE_RELOCATIONS_SQL = """
+WITH t AS (SELECT DISTINCT bike_id, trip_id, start_date, start_terminal, end_date, end_terminal FROM bike_trips WHERE bike_id IS NOT NULL),
+p AS (SELECT *, lag(end_terminal) OVER w AS from_terminal, lag(end_date) OVER w AS parked_at FROM t
+      WINDOW w AS (PARTITION BY bike_id ORDER BY start_date, trip_id))
+SELECT bike_id, trip_id, from_terminal, start_terminal AS to_terminal, parked_at, start_date AS taken_at
+FROM p WHERE from_terminal <> start_terminal AND parked_at <= start_date
+"""
+
+
+def forecast_starts(starts: DataFrame, test_days: int = 7) -> DataFrame:
+    """Forecast the starts per terminal and hour of the last ``test_days`` days from the days before.
+
+    ``starts`` holds ``start_terminal``, ``day``, ``hour`` and their number ``n``.  A
+    terminal's mean number of starts in an hour of the day is multiplied by how much busier
+    or quieter that hour is on that weekday in the whole network, since a single terminal
+    has too few trips to learn its own week.  Every terminal of the history gets a row for
+    each hour, with the ``actual`` number beside the ``forecast``.
+    """
+    spark = starts.sparkSession
+    first, last = [F.lit(day).cast("date") for day in starts.agg(F.min("day"), F.max("day")).first()]
+    test_start = F.date_sub(last, test_days - 1)
+    history = starts.filter(F.col("day") < test_start).withColumn("weekday", F.weekday("day"))
+    n_days = F.datediff(test_start, first)
+    weekdays = (spark.range(1).select(F.explode(F.sequence(first, F.date_sub(test_start, 1))).alias("day"))
+                .groupBy(F.weekday("day").alias("weekday")).agg(F.count("*").alias("days")))
+    by_hour = history.groupBy("hour").agg((F.sum("n") / n_days).alias("usual"))
+    factors = (history.groupBy("weekday", "hour").agg(F.sum("n").alias("n")).join(weekdays, "weekday").join(by_hour, "hour")
+               .select("weekday", "hour", (F.col("n") / F.col("days") / F.col("usual")).alias("factor")))
+    # an hour without any starts on a weekday that the history covers has a factor of 0
+    cells = (weekdays.select("weekday", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+             .join(factors, ["weekday", "hour"], "left").select("weekday", "hour", F.coalesce("factor", F.lit(0.0)).alias("factor")))
+    means = history.groupBy("start_terminal", "hour").agg((F.sum("n") / n_days).alias("mean"))
+    grid = (history.select("start_terminal").distinct()
+            .withColumn("day", F.explode(F.sequence(test_start, last))).withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+            .withColumn("weekday", F.weekday("day")))
+    return (grid.join(means, ["start_terminal", "hour"], "left").join(F.broadcast(cells), ["weekday", "hour"], "left")
+            .join(starts, ["start_terminal", "day", "hour"], "left")
+            .select("start_terminal", (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hour"))).alias("hour_start"),
+                    (F.coalesce("mean", F.lit(0.0)) * F.coalesce("factor", F.lit(1.0))).alias("forecast"),
+                    F.coalesce("n", F.lit(0)).alias("actual")))
+
+
+def station_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast and actual trip starts per station in each hour of the latest week."""
+    trips = _trips(spark, base_dir).select("trip_id", "start_terminal", "start_date").dropDuplicates(["trip_id"])
+    starts = trips.groupBy("start_terminal", F.to_date("start_date").alias("day"), F.hour("start_date").alias("hour")).agg(F.count("*").alias("n"))
+    return forecast_starts(materialize(starts, "hourly-starts"))

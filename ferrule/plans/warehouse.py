@@ -1,9 +1,9 @@
-"""The clean trip table: each trip once with its cities, and unusable trips set aside."""
+"""Warehouse tables: clean trips with their cities, unusable trips set aside, and the history of station names."""
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferrule.session import scratch_path
@@ -67,3 +67,48 @@ SELECT t.*, a.city AS start_city, b.city AS end_city,
             WHEN end_date < start_date THEN 'ends before start' END AS reject_reason
 FROM t LEFT JOIN s a ON a.station_id = start_terminal LEFT JOIN s b ON b.station_id = end_terminal
 """
+
+
+def name_history(stations: DataFrame) -> DataFrame:
+    """The names of each station with the days on which they were valid: from ``valid_from`` to before ``valid_to``.
+
+    ``installation`` is a date as month/day/year or year-month-day; rows with any other
+    text are left out.  Of several names of one day the first in the alphabet counts.
+    """
+    text = F.col("installation")
+    date = (F.when(text.rlike(r"\A\d{1,2}/\d{1,2}/\d{4}\z"), F.try_to_timestamp(text, F.lit("M/d/yyyy")))
+            .when(text.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))).cast("date")
+    named = stations.select("station_id", "name", date.alias("valid_from")).dropna().groupBy("station_id", "valid_from").agg(F.min("name").alias("name"))
+    return named.select("station_id", "name", "valid_from",
+                        F.lead("valid_from").over(Window.partitionBy("station_id").orderBy("valid_from")).alias("valid_to"))
+
+
+def station_name_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the history of station names as a table, with the trips started under each name.
+
+    Trips are counted by terminal and day before they meet the names, so a busy station
+    costs no more than any other.
+    """
+    daily = (read_table(spark, base_dir, "bike_trips").select("trip_id", "start_terminal", "start_date").dropDuplicates(["trip_id"])
+             .groupBy(F.col("start_terminal").alias("station_id"), F.to_date("start_date").alias("day")).agg(F.count("*").alias("n")))
+    names = name_history(read_table(spark, base_dir, "bike_stations"))
+    valid = (F.col("day") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("day") < F.col("valid_to")))
+    started = names.join(daily, "station_id").filter(valid).groupBy("station_id", "valid_from").agg(F.sum("n").alias("trips"))
+    history = names.join(started, ["station_id", "valid_from"], "left").select(
+        "station_id", "name", "valid_from", "valid_to", F.coalesce("trips", F.lit(0)).alias("trips"))
+    path = out_dir or scratch_path(spark, "station-names")
+    history.write.mode("overwrite").parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+STATION_NAME_HISTORY_SQL = """
+WITH d AS (SELECT station_id, name, CAST(CASE
+               WHEN regexp_full_match(installation, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(installation, '%m/%d/%Y')
+               WHEN regexp_full_match(installation, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(installation, '%Y-%m-%d') END AS DATE) AS valid_from
+           FROM bike_stations),
+n AS (SELECT station_id, min(name) AS name, valid_from FROM d WHERE valid_from IS NOT NULL AND station_id IS NOT NULL GROUP BY ALL),
+h AS (SELECT *, lead(valid_from) OVER (PARTITION BY station_id ORDER BY valid_from) AS valid_to FROM n)
+SELECT station_id, name, valid_from, valid_to, count(DISTINCT trip_id) AS trips
+FROM h LEFT JOIN bike_trips ON start_terminal = station_id AND start_date >= valid_from AND (valid_to IS NULL OR start_date < valid_to)
+GROUP BY ALL
+"""
