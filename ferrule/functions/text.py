@@ -34,6 +34,11 @@ def lower_word_tokens(c: str | Column) -> Column:
     return F.transform(word_tokens(c), lambda w: F.lower(w))
 
 
+def distinct_words(c: str | Column) -> Column:
+    """The different lower-cased runs of letters, combining marks, digits and underscores."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(_col(c)), F.lit(r"[\p{L}\p{M}\p{Nd}_]+"), 0))
+
+
 def space_pieces(c: str | Column) -> Column:
     """Pieces between single spaces, empty pieces dropped; case and punctuation kept."""
     return F.filter(F.split(_col(c), " "), lambda w: w != "")

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferrule.functions.text import lower_word_tokens, space_pieces
+from ferrule.functions.text import distinct_words, lower_word_tokens, space_pieces
 from ferrule.session import scratch_path
 from ferrule.sources.tables import materialize, stream_table
 from ferrule.streaming.sinks import append_to_table, print_heads, read_latest, read_open_aggregates, upsert_to_table
@@ -317,3 +317,51 @@ s AS (SELECT *, sum(begins::INT) OVER (PARTITION BY user_handle ORDER BY created
 SELECT user_handle, min(created_at) AS session_start, max(created_at) AS last_post, count(*) AS posts
 FROM s GROUP BY user_handle, session
 """
+
+
+def hourly_word_posts(posts: DataFrame) -> DataFrame:
+    """For each clock hour and word, how many ``posts`` (a stream with event time ``ts``) hold the word.
+
+    Posts delivered again count once, and so does a word that a post repeats.
+    """
+    words = posts.dropDuplicates(["post_id", "ts"]).select(tumbling("ts", 3600).alias("window"), F.explode(distinct_words("text")).alias("word"))
+    return words.groupBy("window", "word").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def rising_words(hours: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each hour that rose most against the 24 hours before it.
+
+    ``hours`` holds ``hour_start``, ``word`` and ``posts``.  The rise compares the hour's
+    posts, plus one, with the hourly mean of the day before, plus one.
+    """
+    day_before = Window.partitionBy("word").orderBy(F.unix_seconds("hour_start")).rangeBetween(-24 * 3600, -3600)
+    best = Window.partitionBy("hour_start").orderBy(F.desc("rise"), "word")
+    return (hours.withColumn("before", F.coalesce(F.sum("posts").over(day_before), F.lit(0)))
+            .withColumn("rise", 24 * (F.col("posts") + 1) / (F.col("before") + 24))
+            .withColumn("pos", F.row_number().over(best)).filter(F.col("pos") <= k)
+            .select("hour_start", "pos", "word", "posts", "before", "rise"))
+
+
+def post_stream_trending(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words of every hour that rose most against the day before.
+
+    The word counts of an hour are written, once, when no late post can change them; those
+    of hours still open at the end of the input are read from the query's state.
+    """
+    table, ckpt = _run_dirs(spark, "post-stream-trending")
+    counts = hourly_word_posts(post_stream(spark, base_dir))
+    append_to_table(counts.select(F.col("window.start").alias("hour_start"), "word", "posts"), table, ckpt)
+    still_open = read_open_aggregates(spark, ckpt).select(F.col("window.start").alias("hour_start"), "word", F.col("count").alias("posts"))
+    return rising_words(spark.read.parquet(table).unionByName(still_open))
+
+
+POST_STREAM_TRENDING_SQL = r"""
+WITH w AS (SELECT DISTINCT post_id, date_trunc('hour', created_at) AS hour_start,
+                  unnest(regexp_extract_all(lower(text), '[\p{L}\p{M}\p{Nd}_]+')) AS word FROM feed_posts),
+c AS (SELECT hour_start, word, count(*) AS posts FROM w GROUP BY ALL),
+b AS (SELECT *, CAST(coalesce(sum(posts) OVER (PARTITION BY word ORDER BY hour_start
+        RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0) AS BIGINT) AS before FROM c),
+r AS (SELECT *, CAST(24 * (posts + 1) AS DOUBLE) / (before + 24) AS rise FROM b)
+SELECT hour_start, CAST(row_number() OVER (PARTITION BY hour_start ORDER BY rise DESC, word) AS INTEGER) AS pos, word, posts, before, rise
+FROM r QUALIFY pos <= 10
+"""

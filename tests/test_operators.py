@@ -138,3 +138,16 @@ def test_a_hub_is_joined_by_several_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert sum(made) == 390 * 390
     assert len(made) >= 4 and max(made) <= 390 * 390 / 2
+
+
+def test_similar_rows_find_every_pair_with_a_common_column(spark):
+    from ferrule.operators.matrix import similar_rows
+
+    # a column that all 40 rows share, one that pairs of rows share, and a row apart
+    rows = [(f"r{i:02}", "all", 1) for i in range(40)] + [(f"r{i:02}", f"c{i // 2}", 2) for i in range(40)] + [("apart", "own", 3)]
+    got = {(r.i, r.pos): (r.neighbour, r.similarity) for r in similar_rows(spark.createDataFrame(rows, "i string, j string, v long"), 2).collect()}
+    want = {}
+    for i in range(40):
+        first = next(j for j in range(40) if j // 2 != i // 2)
+        want |= {(f"r{i:02}", 1): (f"r{i ^ 1:02}", 1.0), (f"r{i:02}", 2): (f"r{first:02}", 0.2)}
+    assert got == want

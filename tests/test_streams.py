@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ferrule.plans import streams
 from ferrule.session import scratch_path
 from ferrule.sources.tables import read_table
-from ferrule.streaming.sinks import append_to_table, read_latest, upsert_to_table
+from ferrule.streaming.sinks import append_to_table, read_latest, read_open_aggregates, upsert_to_table
 
 
 def _split_posts(spark, src_dir, parts):
@@ -127,3 +127,26 @@ def test_rows_behind_the_watermark_are_an_error(spark):
         else:
             with pytest.raises(RuntimeError, match="later than the watermark"):
                 upsert_to_table(counts, table, ckpt)
+
+
+def test_trending_words_of_posts_in_several_files_and_a_restart(spark):
+    # made-up posts: "snow" is new in the second hour, "rain" was there before; the last file is late and holds a copy
+    land, table, ckpt = (scratch_path(spark, n) for n in ("trend", "trend-table", "trend-checkpoint"))
+    schema = "post_id long, created_at timestamp, text string"
+    files = [[(1, "2026-01-05 09:10:00", "Rain rain"), (2, "2026-01-05 09:20:00", "rain")],
+             [(3, "2026-01-05 10:10:00", "RAIN and snow"), (4, "2026-01-07 10:10:00", "rain")],
+             [(4, "2026-01-07 10:10:00", "rain"), (5, "2026-01-07 09:59:59", "snow_1 snow")]]
+    for rows in files:
+        values = ",".join(f"({i}, timestamp'{at}', '{text}')" for i, at, text in rows)
+        spark.sql(f"SELECT cast(a AS long) post_id, b created_at, c text FROM VALUES {values} AS t(a, b, c)").coalesce(1).write.mode("append").parquet(land)
+        for _ in range(2):
+            posts = spark.readStream.schema(schema).parquet(land).withColumn("ts", F.col("created_at")).withWatermark("ts", "7 hours")
+            counts = streams.hourly_word_posts(posts).select(F.col("window.start").alias("hour_start"), "word", "posts")
+            append_to_table(counts, table, ckpt)
+    finished = spark.read.parquet(table)
+    assert finished.count() == finished.dropDuplicates(["hour_start", "word"]).count() == 4
+    still_open = read_open_aggregates(spark, ckpt).select(F.col("window.start").alias("hour_start"), "word", F.col("count").alias("posts"))
+    got = [(r.hour_start.day, r.hour_start.hour, r.pos, r.word, r.posts, r.before)
+           for r in streams.rising_words(finished.unionByName(still_open), k=2).orderBy("hour_start", "pos").collect()]
+    assert got == [(5, 9, 1, "rain", 2, 0), (5, 10, 1, "and", 1, 0), (5, 10, 2, "snow", 1, 0),
+                   (7, 9, 1, "snow", 1, 0), (7, 9, 2, "snow_1", 1, 0), (7, 10, 1, "rain", 1, 0)]
