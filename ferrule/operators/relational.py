@@ -101,11 +101,6 @@ def find_duplicates(df: DataFrame, keys: Sequence[str], name: str = "n") -> Data
     return count_by(df, keys, name).filter(F.col(name) > 1)
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for tables whose rows equal in the key are identical copies."""
-    return df.dropDuplicates(list(keys))
-
-
 def top_k(df: DataFrame, order: Sequence[ColumnLike], k: int, pos: str = "pos") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based ``pos``.
 
@@ -156,7 +151,18 @@ def all_columns_order(df: DataFrame, first: Sequence[str] = ()) -> list[Column]:
 
 
 def run_sql(spark, text: str, **views: DataFrame) -> DataFrame:
-    """Register DataFrames as temporary views under the given names and run SQL on them."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text)
+    """Run SQL in which the given names stand for DataFrames.
+
+    They are temporary views only meanwhile; views that the caller has under the same
+    names are put back.
+    """
+    taken = {name: spark.table(name) for name in views if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary}
+    try:
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(text)
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
+        for name, df in taken.items():
+            df.createOrReplaceTempView(name)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferrule.functions.text import distinct_words, lower_word_tokens, space_pieces
-from ferrule.session import scratch_path
+from ferrule.session import scratch_path, session_setting
 from ferrule.sources.tables import materialize, stream_table
 from ferrule.streaming.sinks import append_to_table, print_heads, read_latest, read_open_aggregates, upsert_to_table
 from ferrule.streaming.windows import epoch_millis, event_time, sliding_ending_on_ticks, tumbling
@@ -27,8 +27,9 @@ TRIP_LATENESS = "8 days"
 KEYWORDS = ("goal", "train", "rain")
 
 
-def _utc(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+def _utc(spark: SparkSession):
+    """Inside this context, wall-clock columns are read as UTC."""
+    return session_setting(spark, "spark.sql.session.timeZone", "UTC")
 
 
 def _run_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -38,9 +39,9 @@ def _run_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
 
 def post_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The post feed as a stream with an event-time column ``ts`` and a watermark."""
-    _utc(spark)
     posts = stream_table(spark, base_dir, "feed_posts")
-    return posts.withColumn("ts", event_time("created_at")).withWatermark("ts", POST_LATENESS)
+    with _utc(spark):
+        return posts.withColumn("ts", event_time("created_at")).withWatermark("ts", POST_LATENESS)
 
 
 # ------------------------------------------------------------------------- operators
@@ -232,11 +233,11 @@ def line_stream_word_count(spark: SparkSession, base_dir: str, seconds: int = 3,
 
     Files may come in another order than their posts, as late as posts themselves may.
     """
-    _utc(spark)
     table, ckpt = _run_dirs(spark, "line-stream-word-count")
     posts = stream_table(spark, base_dir, "feed_posts")
-    lines = (posts.select(event_time("received_at").alias("ts"), F.explode(F.split("text", "\n")).alias("line"))
-             .withWatermark("ts", POST_LATENESS))
+    with _utc(spark):
+        lines = (posts.select(event_time("received_at").alias("ts"), F.explode(F.split("text", "\n")).alias("line"))
+                 .withWatermark("ts", POST_LATENESS))
     words = lines.select(tumbling("ts", seconds).alias("window"), F.explode(space_pieces("line")).alias("word"))
     counts = _flatten_window(words.groupBy("window", "word").agg(F.count(F.lit(1)).alias("n")))
     upsert_to_table(counts, table, ckpt, show_rows=show_rows)
@@ -261,10 +262,10 @@ def trip_stream_hourly_starts(spark: SparkSession, base_dir: str) -> DataFrame:
     table only ever holds finished hours and a restart from the checkpoint repeats none.
     Hours still open when the input runs out are read from the query's state.
     """
-    _utc(spark)
     table, ckpt = _run_dirs(spark, "trip-stream-hourly-starts")
-    trips = (stream_table(spark, base_dir, "bike_trips")
-             .withColumn("ts", event_time("start_date")).withWatermark("ts", TRIP_LATENESS))
+    with _utc(spark):
+        trips = (stream_table(spark, base_dir, "bike_trips")
+                 .withColumn("ts", event_time("start_date")).withWatermark("ts", TRIP_LATENESS))
     unique = trips.dropDuplicates(["trip_id", "ts"])
     hourly = (unique.groupBy("start_terminal", tumbling("ts", 3600).alias("window"))
               .agg(F.count(F.lit(1)).alias("n")))

@@ -132,17 +132,19 @@ def survey_ingest_from_text(spark: SparkSession, path: str, out_dir: str | None
     """
     import sys
 
+    from pyspark.sql import Observation
     from pyspark.sql.types import _parse_datatype_string
 
     from ferrule.session import scratch_path
-    from ferrule.sources.csv import read_csv_checked, split_malformed, write_csv
+    from ferrule.sources.csv import CORRUPT_COLUMN, read_csv_checked, split_malformed, write_csv
 
     schema = _parse_datatype_string(SURVEY_TEXT_SCHEMA)
     checked = read_csv_checked(spark, path, schema, header=True, **SURVEY_TEXT_OPTIONS)
-    good, bad = split_malformed(checked)
+    counted = Observation("survey ingest")
+    good, _ = split_malformed(checked.observe(counted, F.count(CORRUPT_COLUMN).alias("malformed")))
     out = out_dir or scratch_path(spark, "survey-ingest")
     write_csv(good, out, header=True, **SURVEY_TEXT_OPTIONS)
-    print(f"survey ingest: {bad.count()} malformed records discarded", file=sys.stderr)
+    print(f"survey ingest: {counted.get['malformed']} malformed records discarded", file=sys.stderr)
     return spark.read.schema(schema).options(**SURVEY_TEXT_OPTIONS).csv(out, header=True)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -71,6 +72,20 @@ def fresh_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Set an option of the session inside a ``with`` block, then put back what was there."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def persist_adaptive(df, level=None):
     """Persist a DataFrame whose cached plan may still be resized by the adaptive planner.
 
@@ -81,11 +96,5 @@ def persist_adaptive(df, level=None):
     """
     from pyspark import StorageLevel
 
-    spark = df.sparkSession
-    key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    before = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
+    with session_setting(df.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
         return df.persist(level or StorageLevel.MEMORY_AND_DISK)
-    finally:
-        spark.conf.set(key, before)

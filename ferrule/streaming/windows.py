@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def event_time(c: str | Column) -> Column:
     """An event-time column usable by watermarks (``timestamp``, not ``timestamp_ntz``).
 
-    Wall-clock values are read as UTC; the jobs pin the session time zone to UTC.
+    Wall-clock values are read in the session's time zone.
     """
     col = F.col(c) if isinstance(c, str) else c
     return col.cast("timestamp")

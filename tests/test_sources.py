@@ -34,7 +34,7 @@ def test_malformed_records_are_split_off(spark):
     schema = _parse_datatype_string("a int, b string, c double")
     good, bad = split_malformed(read_csv_checked(spark, path, schema, multiLine=True, escape='"'))
     assert sorted(tuple(r) for r in good.collect()) == [(1, "x, with comma", 2.5), (4, "multi\nline", 7.0)]
-    assert bad.count() == 2
+    assert bad.count() == 2 and good.count() == 2 and good.select("b").count() == 2
 
 
 def test_key_value_lines_round_trip(spark):
@@ -91,3 +91,12 @@ def test_rename_extract_preview(spark):
     renamed = rename_columns(df.withColumn("x-y z", df.line), {"x-y z": "xyz"}, drop=["line"])
     assert renamed.columns == ["xyz"]
     assert len(preview(spark.range(100), 7)) == 7
+
+
+def test_sql_over_dataframes_leaves_the_views_of_the_caller(spark):
+    from ferrule.operators.relational import run_sql
+
+    spark.range(3).createOrReplaceTempView("numbers")
+    inner = run_sql(spark, "SELECT count(*) AS n FROM numbers JOIN others USING (id)", numbers=spark.range(5), others=spark.range(9))
+    assert inner.first().n == 5 and spark.table("numbers").count() == 3 and not spark.catalog.tableExists("others")
+    spark.catalog.dropTempView("numbers")

@@ -150,3 +150,12 @@ def test_trending_words_of_posts_in_several_files_and_a_restart(spark):
            for r in streams.rising_words(finished.unionByName(still_open), k=2).orderBy("hour_start", "pos").collect()]
     assert got == [(5, 9, 1, "rain", 2, 0), (5, 10, 1, "and", 1, 0), (5, 10, 2, "snow", 1, 0),
                    (7, 9, 1, "snow", 1, 0), (7, 9, 2, "snow_1", 1, 0), (7, 10, 1, "rain", 1, 0)]
+
+
+def test_event_times_are_utc_in_any_session(spark, small_dir):
+    from ferrule.session import session_setting
+    from tests.oracle import assert_same
+
+    with session_setting(spark, "spark.sql.session.timeZone", "Asia/Kolkata"):
+        assert_same(streams.post_stream_trending(spark, small_dir), small_dir, streams.POST_STREAM_TRENDING_SQL)
+        assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Kolkata"
