@@ -9,6 +9,7 @@ text that is junk, and text that insults.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,12 +35,11 @@ class Lexicon(NamedTuple):
     stems: np.ndarray
 
 
-def _hashed(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of the words and of their stems, in order, for each text."""
-    both = []
+def _hashed(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the words and of their stems, in order, for each text; those of about a megabyte at a time."""
     for (_, words, bounds), (_, stems, _) in zip(hash_words(texts, True), hash_words(texts, True, STEM_BYTES), strict=True):
-        both += [(words[a:b], stems[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    return both
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            yield words[a:b], stems[a:b]
 
 
 def _features(words: np.ndarray, stems: np.ndarray) -> np.ndarray:
@@ -146,8 +146,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, most_examples: int = 4_
 
     @F.arrow_udf("struct<words:array<long>,stems:array<long>>")
     def distinct(texts: pa.Array) -> pa.Array:
-        found = _hashed(texts)
-        lists = [pa.array([np.unique(row[i]).view(np.int64) for row in found], pa.list_(pa.int64())) for i in (0, 1)]
+        found = [[np.unique(hashes).view(np.int64) for hashes in both] for both in _hashed(texts)]
+        lists = [pa.array([row[i] for row in found], pa.list_(pa.int64())) for i in (0, 1)]
         return pa.StructArray.from_arrays(lists, names=["words", "stems"])
 
     known_rows = chosen.filter("toxic_label is not null").select(distinct("text").alias("hashed"), "toxic_label").select("hashed.*", "toxic_label").toArrow()
@@ -160,7 +160,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, most_examples: int = 4_
 
     @F.arrow_udf("struct<" + ",".join(f"{n}:int" for n in names) + ">")
     def vote(texts: pa.Array) -> pa.Array:
-        votes = [_votes(text or "", *both, lexicon, insults) for text, both in zip(texts.to_pylist(), _hashed(texts), strict=True)]
+        votes = [_votes(text.as_py() or "", *both, lexicon, insults) for text, both in zip(texts, _hashed(texts), strict=True)]
         return pa.StructArray.from_arrays([pa.array([v[i] for v in votes], pa.int32()) for i in range(len(names))], names=names)
 
     voted = docs.select("doc_id", vote("text").alias("votes")).join(known, "doc_id", "left").select("votes.*", "junk_label", "toxic_label")
@@ -183,8 +183,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, most_examples: int = 4_
     @F.arrow_udf("struct<junk:double,toxic:double>")
     def score(texts: pa.Array) -> pa.Array:
         found = {fault: [] for fault in FAULTS}
-        for text, (words, stems) in zip(texts.to_pylist(), _hashed(texts), strict=True):
-            own, votes = _features(words, stems), dict(zip(names, _votes(text or "", words, stems, lexicon, insults), strict=True))
+        for text, (words, stems) in zip(texts, _hashed(texts), strict=True):
+            own, votes = _features(words, stems), dict(zip(names, _votes(text.as_py() or "", words, stems, lexicon, insults), strict=True))
             for fault, weights in shared.value.items():
                 margin = weights[own].sum() / np.sqrt(max(FEW_FEATURES, len(own))) + weights[-1]
                 cast = np.array([[votes.get(name) for name in FAULTS[fault]]], dtype=float)
