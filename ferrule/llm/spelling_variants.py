@@ -102,7 +102,8 @@ def near_words(words: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
     words = words.filter("word is not null").select("word", "n")
     own = materialize(words.mapInArrow(_reduce(symbols, False), "key long, word string, n long"), "reduced-words")
     edited = words.mapInArrow(_reduce(symbols, True), "key long, word string, n long")
-    other = own.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
+    # Spark takes the edits to be as small as the words they come from and would broadcast them
+    other = own.select("key", F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge")
     met = edited.join(other, "key").unionByName(own.join(other, "key").filter("word < near"))
     pairs = materialize(met.filter(F.levenshtein("word", "near", 1) == 1).drop("key"), "near-words")
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))

@@ -52,3 +52,13 @@ def test_variants_equal_all_pairs(spark, symbols):
 
 def test_no_words(spark):
     assert spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_edits_are_never_broadcast(spark, monkeypatch):
+    from ferrule.llm import spelling_variants as module
+
+    plans, write = [], module.materialize
+    monkeypatch.setattr(module, "materialize", lambda df, label: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, label))
+    words = spark.createDataFrame([("colour", 9), ("color", 5)], "word string, n long")
+    assert module.near_words(words).count() == 2
+    assert "SortMergeJoin" in plans[-1] and "Broadcast" not in plans[-1]
