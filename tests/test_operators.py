@@ -151,3 +151,10 @@ def test_similar_rows_find_every_pair_with_a_common_column(spark):
         first = next(j for j in range(40) if j // 2 != i // 2)
         want |= {(f"r{i:02}", 1): (f"r{i ^ 1:02}", 1.0), (f"r{i:02}", 2): (f"r{first:02}", 0.2)}
     assert got == want
+
+
+def test_a_small_table_that_makes_many_rows_is_joined_in_many_tasks(spark):
+    left = spark.range(0, 5000, 1, 1).select(F.col("id").alias("a"), F.lit(1).alias("lk"))
+    right = left.select(F.col("a").alias("b"), F.col("lk").alias("rk"))
+    sizes = [r.n for r in salted_inner_join(left, right, ["lk"], ["rk"]).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert sum(sizes) == 25_000_000 and len(sizes) > 4 and max(sizes) < 12_500_000
