@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ferrule.functions.text import distinct_words, lower_word_tokens, space_pieces
 from ferrule.session import scratch_path, session_setting
 from ferrule.sources.tables import materialize, stream_table
-from ferrule.streaming.sinks import append_to_table, print_heads, read_latest, read_open_aggregates, upsert_to_table
+from ferrule.streaming.sinks import (append_to_folders, append_to_table, on_local_disk, print_heads, read_latest,
+                                     read_open_aggregates, upsert_to_table, write_folders)
 from ferrule.streaming.windows import epoch_millis, event_time, sliding_ending_on_ticks, tumbling
 
 # Posts arrive up to about six hours late; trips up to a week.
@@ -91,16 +92,20 @@ def post_stream_word_count(spark: SparkSession, base_dir: str, seconds: int = 10
     Every finished window is written once, as JSON lines of word and count, to a folder of
     its own, named by the window end in epoch milliseconds.  Windows that late posts may
     still change are read from the query's state and written beside, anew in each run.
+    The same rows go to a table, which is what is returned.
     """
-    table, ckpt = _run_dirs(spark, "post-stream-word-count")
+    folders, ckpt = _run_dirs(spark, "post-stream-word-count")
+    table = f"{folders}-rows"
     kept = filter_posts(post_stream(spark, base_dir))
     counts = windowed_word_counts(kept, tumbling("ts", seconds))
-    finished = counts.select(epoch_millis("window.end").alias("window_end_ms"), "word", "n").repartition("window_end_ms")
-    append_to_table(finished, table, ckpt, ["window_end_ms"], file_format="json")
+    finished = counts.select(epoch_millis("window.end").alias("window_end_ms"), "word", "n")
+    append_to_folders(finished, f"{table}/finished", folders, ckpt, "window_end_ms")
     still_open = read_open_aggregates(spark, ckpt).select(epoch_millis("window.end").alias("window_end_ms"), "word", F.col("count").alias("n"))
-    still_open.repartition("window_end_ms").write.mode("overwrite").partitionBy("window_end_ms").json(f"{table}-open")
-    schema = "word string, n bigint, window_end_ms bigint"
-    rows = spark.read.schema(schema).json(table).unionByName(spark.read.schema(schema).json(f"{table}-open"))
+    still_open.write.mode("overwrite").parquet(f"{table}/open")
+    schema = "window_end_ms bigint, word string, n bigint"
+    still_open = spark.read.schema(schema).parquet(f"{table}/open")
+    write_folders(still_open, f"{folders}-open", "window_end_ms", on_local_disk(still_open))
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table)
     end = F.timestamp_millis("window_end_ms")
     return rows.select((end - F.make_interval(secs=F.lit(seconds))).alias("window_start"), end.alias("window_end"), "word", "n")
 

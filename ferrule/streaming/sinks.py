@@ -6,15 +6,18 @@
   rows into its own ``batch=<id>`` folder, so a replayed batch replaces its own output.  :func:`read_latest` returns, per key, the
   row of the newest batch.  Unlike append mode, it does not withhold windows that the
   watermark has not yet closed, so a bounded replay reports every row.
+* :func:`append_to_folders` writes new rows as Parquet and as text in one folder per key.
 """
 
 from __future__ import annotations
 
+import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferrule.session import persist_adaptive
@@ -74,6 +77,63 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str, partition_by:
     return _start(writer, stream.sparkSession, available_now)
 
 
+def write_folders(rows: DataFrame, path: str, key: str, local: bool) -> None:
+    """Write ``rows`` as JSON lines, one file in a folder ``<key>=<value>`` for each value of ``key``.
+
+    Folders that are there already are replaced, others stay.  On a ``local`` (or mounted)
+    disk Hadoop starts three processes for each folder to set permissions, which takes far
+    longer than the writing, so there each task writes its files itself.
+    """
+    if not local:
+        (rows.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).json(path))
+        return
+    root = path.removeprefix("file:")
+
+    def write(lines: Iterator[Row]) -> None:
+        attempt, out, last = TaskContext.get().taskAttemptId(), None, None
+        for value, line in lines:
+            if out is None or value != last:
+                _finish(out)
+                folder, last = f"{root}/{key}={value}", value
+                os.makedirs(folder, exist_ok=True)
+                out = open(f"{folder}/.part-{attempt}", "w", encoding="utf-8")
+            out.write(line + "\n")
+        _finish(out)
+
+    lines = rows.select(key, F.to_json(F.struct(*[c for c in rows.columns if c != key])))
+    lines.repartition(key).sortWithinPartitions(key).foreachPartition(write)
+
+
+def _finish(out) -> None:
+    """Give a file its final name, in place of what an earlier attempt left."""
+    if out is not None:
+        out.close()
+        os.replace(out.name, f"{os.path.dirname(out.name)}/part.json")
+
+
+def append_to_folders(stream: DataFrame, table: str, folders: str, checkpoint: str, key: str,
+                      available_now: bool = True):
+    """Write a stream's new rows to ``<table>/batch=<id>`` and to one folder for each ``key``.
+
+    Reading the table does not open the many small files.  All rows of a key must come in
+    one micro-batch, as those of a finished window do.  A replayed batch replaces its output.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        path = f"{table}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        written = batch.sparkSession.read.schema(batch.schema).parquet(path)
+        write_folders(written, folders, key, on_local_disk(written))
+
+    writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(write_batch))
+    return _start(writer, stream.sparkSession, available_now)
+
+
+def on_local_disk(written: DataFrame) -> bool:
+    """Whether the files that a DataFrame reads lie on a local or mounted disk."""
+    return all(name.startswith("file:") for name in written.inputFiles())
+
+
 def print_heads(rows: DataFrame, window: str, n: int, file=None) -> None:
     """Print the first ``n`` rows of every window, one line a window, in window order.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ferrule.plans import streams
 from ferrule.session import scratch_path
 from ferrule.sources.tables import read_table
-from ferrule.streaming.sinks import append_to_table, read_latest, read_open_aggregates, upsert_to_table
+from ferrule.streaming.sinks import append_to_table, read_latest, read_open_aggregates, upsert_to_table, write_folders
 
 
 def _split_posts(spark, src_dir, parts):
@@ -159,3 +159,29 @@ def test_event_times_are_utc_in_any_session(spark, small_dir):
     with session_setting(spark, "spark.sql.session.timeZone", "Asia/Kolkata"):
         assert_same(streams.post_stream_trending(spark, small_dir), small_dir, streams.POST_STREAM_TRENDING_SQL)
         assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Kolkata"
+
+
+def test_window_folders_hold_the_returned_counts_but_are_not_read_for_them(spark, small_dir):
+    import glob
+    import json
+
+    pattern = f"{os.path.dirname(scratch_path(spark, 'x'))}/post-stream-word-count-*".replace("file:", "")
+    before = set(glob.glob(pattern))
+    counts = streams.post_stream_word_count(spark, small_dir)
+    assert not any("window_end_ms=" in name for name in counts.inputFiles())
+    (run,) = set(glob.glob(pattern)) - before
+    written = []
+    for path in glob.glob(f"{run}/table*/window_end_ms=*/*.json"):
+        end = int(path.split("window_end_ms=")[1].split("/")[0])
+        with open(path, encoding="utf-8") as lines:
+            written += [(end, *json.loads(line).values()) for line in lines]
+    got = counts.select(F.unix_millis(F.col("window_end").cast("timestamp")), "word", "n").collect()
+    assert written and sorted(written) == sorted(map(tuple, got))
+
+
+def test_folders_written_again_are_replaced(spark):
+    for local in (True, False):
+        path = scratch_path(spark, "folders")
+        for n in (1, 2):
+            write_folders(spark.sql(f"SELECT * FROM VALUES ('é', {n}, 10), ('b', {n}, 20) AS t(word, n, w) WHERE w <= {30 - 10 * n}"), path, "w", local)
+        assert sorted(map(tuple, spark.read.json(path).select("w", "word", "n").collect())) == [(10, "é", 2), (20, "b", 1)]
