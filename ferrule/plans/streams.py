@@ -162,13 +162,19 @@ FROM w WHERE word <> '' GROUP BY ALL
 
 
 def post_stream_sliding_tokens(spark: SparkSession, base_dir: str, length: int = 10, slide: int = 3) -> DataFrame:
-    """Every ``slide`` seconds, word counts of the posts of the last ``length`` seconds."""
+    """Every ``slide`` seconds, word counts of the posts of the last ``length`` seconds.
+
+    All windows start and end on multiples of a shorter span.  The stream counts words in
+    those spans, so that its state holds a word once and not in every window that overlaps.
+    """
     table, ckpt = _run_dirs(spark, "post-stream-sliding-tokens")
     posts = post_stream(spark, base_dir)
-    counts = _flatten_window(windowed_word_counts(posts, sliding_ending_on_ticks("ts", length, slide)))
+    counts = _flatten_window(windowed_word_counts(posts, tumbling("ts", math.gcd(length, slide))))
     upsert_to_table(counts, table, ckpt)
-    return read_latest(spark, table, ["window_start", "window_end", "word"],
-                       "window_start timestamp, window_end timestamp, word string, n bigint")
+    spans = read_latest(spark, table, ["window_start", "window_end", "word"],
+                        "window_start timestamp, window_end timestamp, word string, n bigint")
+    windows = spans.select(sliding_ending_on_ticks("window_start", length, slide).alias("window"), "word", "n")
+    return _flatten_window(windows.groupBy("window", "word").agg(F.sum("n").alias("n")))
 
 
 def _sliding_sql(length: int, slide: int) -> str:

@@ -20,7 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferrule.session import persist_adaptive
+from ferrule.session import session_setting
+
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def state_partitions(spark: SparkSession) -> int:
@@ -39,7 +41,10 @@ def _partitions_for_start(spark: SparkSession, bounded: bool):
     before = spark.conf.get(key)
     spark.conf.set(key, str(state_partitions(spark)))
     try:
-        yield
+        # a first run over a long history holds all its windows at once, more than fit in memory
+        with (session_setting(spark, "spark.sql.streaming.stateStore.providerClass", STATE_ON_DISK),
+              session_setting(spark, "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")):
+            yield
     finally:
         if bounded:
             spark.conf.set(key, before)
@@ -157,12 +162,10 @@ def upsert_to_table(stream: DataFrame, path: str, checkpoint: str, show_rows: in
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = persist_adaptive(batch)
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
         if show_rows:
-            head = batch.limit(show_rows).collect()
-            print(f"batch {batch_id}: {[tuple(r) for r in head]}", file=sys.stderr)
-        batch.unpersist()
+            written = batch.sparkSession.read.schema(batch.schema).parquet(f"{path}/batch={batch_id}")
+            print(f"batch {batch_id}: {[tuple(r) for r in written.limit(show_rows).collect()]}", file=sys.stderr)
 
     writer = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))

@@ -185,3 +185,17 @@ def test_folders_written_again_are_replaced(spark):
         for n in (1, 2):
             write_folders(spark.sql(f"SELECT * FROM VALUES ('é', {n}, 10), ('b', {n}, 20) AS t(word, n, w) WHERE w <= {30 - 10 * n}"), path, "w", local)
         assert sorted(map(tuple, spark.read.json(path).select("w", "word", "n").collect())) == [(10, "é", 2), (20, "b", 1)]
+
+
+def test_sliding_windows_keep_each_word_once(spark):
+    import glob
+
+    # one made-up post, which lies in three windows
+    base = scratch_path(spark, "one-post")
+    spark.sql("SELECT 1L AS post_id, timestamp_ntz'2026-01-05 09:00:00.5' AS created_at, 'a b a' AS text").write.parquet(f"{base}/feed_posts.parquet")
+    pattern = f"{os.path.dirname(base)}/post-stream-sliding-tokens-*".replace("file:", "")
+    before = set(glob.glob(pattern))
+    got = [(r.window_end.minute * 60 + r.window_end.second, r.word, r.n) for r in streams.post_stream_sliding_tokens(spark, base).collect()]
+    assert sorted(got) == [(end, word, n) for end in (3, 6, 9) for word, n in (("a", 2), ("b", 1))]
+    (run,) = set(glob.glob(pattern)) - before
+    assert spark.read.parquet(f"{run}/table").count() == 2
