@@ -142,15 +142,22 @@ def on_local_disk(written: DataFrame) -> bool:
 def print_heads(rows: DataFrame, window: str, n: int, file=None) -> None:
     """Print the first ``n`` rows of every window, one line a window, in window order.
 
-    Lines come from Spark one partition at a time, so many windows need no more memory.
+    Lines go to ``file``, or else to the standard error of the task that holds them (on a
+    cluster, the executor's log), so that many windows don't all pass through one process.
     """
-    file = file or sys.stderr
     others = [c for c in rows.columns if c != window]
     first = Window.partitionBy(window).orderBy(*others)
     heads = rows.withColumn("_at", F.row_number().over(first)).filter(F.col("_at") <= n)
     lines = heads.groupBy(window).agg(F.array_sort(F.collect_list(F.struct("_at", *others))).alias("head")).orderBy(window)
-    for line in lines.toLocalIterator():
-        print(f"{line[0]}: {[tuple(row)[1:] for row in line[1]]}", file=file)
+
+    def show(some: Iterator[Row], to=None) -> None:
+        for line in some:
+            print(f"{line[0]}: {[tuple(row)[1:] for row in line[1]]}", file=to or sys.stderr)
+
+    if file is None:
+        lines.foreachPartition(show)
+    else:
+        show(lines.toLocalIterator(), file)
 
 
 def upsert_to_table(stream: DataFrame, path: str, checkpoint: str, show_rows: int = 0,

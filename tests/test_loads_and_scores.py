@@ -67,3 +67,8 @@ def test_every_window_prints_its_head(spark):
     rows = [(2, 9, "z"), (1, 3, "c"), (1, 1, "a"), (1, 2, "b")]
     print_heads(spark.createDataFrame(rows, "w int, length int, words string"), "w", 2, out)
     assert out.getvalue() == "1: [(1, 'a'), (2, 'b')]\n2: [(9, 'z')]\n"
+
+
+def test_heads_are_printed_where_their_rows_are(spark, capsys):
+    print_heads(spark.sql("SELECT 1 AS w, 'a' AS words"), "w", 2)
+    assert capsys.readouterr().err == ""
