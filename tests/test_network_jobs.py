@@ -105,3 +105,14 @@ def test_ratings_solve_the_equations(spark):
         against = sum(away * got[r[1]][0] if r[0] == team else home * got[r[0]][0] for r in rows if team in r[:2])
         assert attack == pytest.approx((scored + 1) / (expected + 1), rel=1e-4)
         assert weakness == pytest.approx((conceded + 1) / (against + 1), rel=1e-4)
+
+
+def test_triangles_of_named_vertices_are_listed_by_number(spark, monkeypatch):
+    from ferrule.operators import graph
+
+    kinds, listed = [], graph.list_triangles
+    monkeypatch.setattr(graph, "list_triangles", lambda pairs: (kinds.append(dict(pairs.dtypes)), listed(pairs))[1])
+    pairs = spark.sql("SELECT * FROM VALUES ('a', 'b'), ('a', 'c'), ('b', 'c'), ('c', 'd') AS t(a, b)")
+    counts = graph.triangle_counts(spark.sql("SELECT explode(array('a', 'b', 'd', 'e')) AS id"), pairs)
+    assert sorted(map(tuple, counts.collect())) == [("a", 1), ("b", 1), ("d", 0), ("e", 0)]
+    assert kinds == [{"a": "bigint", "b": "bigint"}]
