@@ -13,18 +13,22 @@ id.  Strangers who do share another friend are counted in full from the listed p
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrule.operators.joins import salted_inner_join
+from ferrule.session import session_setting
 from ferrule.sources.tables import materialize
 
 MOST_POPULAR = 32
 POPULAR_FRIENDS = 200
 QUERIES_PER_BLOCK = 10_000
 CANDIDATES_PER_BLOCK = 50_000
+MEETINGS_PER_TASK = 500_000
 
 
 def _with_popular_friends(friendships: DataFrame, most: int, least_friends: int) -> tuple[DataFrame, DataFrame]:
@@ -93,10 +97,19 @@ def recommend_friends(pairs: DataFrame, k: int = 5, most_popular: int = MOST_POP
     friendships = pairs.select(F.col("a").alias("user"), F.col("b").alias("friend")).unionByName(
         pairs.select(F.col("b").alias("user"), F.col("a").alias("friend")))
     users, popular = _with_popular_friends(friendships, most_popular, popular_friends)
+    met = users.join(popular.select(F.col("friend").alias("user")), "user", "left_anti").agg(F.sum(F.col("n_friends") * F.col("n_friends")))
+    spark, setting = pairs.sparkSession, "spark.sql.shuffle.partitions"
+    tasks = max(int(spark.conf.get(setting)), ceil((met.first()[0] or 0) / MEETINGS_PER_TASK))
+    # pairs of strangers outnumber friendships by far, so more of them need more tasks, not larger ones
+    with session_setting(spark, setting, str(tasks)):
+        return materialize(_first_strangers(pairs, friendships, users, popular, k, tasks), "recommendations")
+
 
+def _first_strangers(pairs: DataFrame, friendships: DataFrame, users: DataFrame, popular: DataFrame, k: int, tasks: int) -> DataFrame:
+    """The first ``k`` strangers of each user, with shared friends counted in ``tasks`` tasks."""
     spokes = friendships.join(popular.select(F.col("friend").alias("user")), "user", "left_anti")
     met = salted_inner_join(spokes.select("user", F.col("friend").alias("a")), spokes.select(F.col("user").alias("same"), F.col("friend").alias("b")),
-                            ["user"], ["same"]).filter("a < b").groupBy("a", "b").agg(F.count("*").alias("others"))
+                            ["user"], ["same"]).filter("a < b").select("a", "b").repartition(tasks, "a", "b").groupBy("a", "b").agg(F.count("*").alias("others"))
     knows = users.filter("known <> 0").select("user", "known")
     met = (met.join(pairs, ["a", "b"], "left_anti")
            .join(knows.select(F.col("user").alias("a"), F.col("known").alias("known_a")), "a", "left")
@@ -106,5 +119,5 @@ def recommend_friends(pairs: DataFrame, k: int = 5, most_popular: int = MOST_POP
                                         F.struct(F.col("b").alias("user"), F.col("a").alias("candidate"), "shared"))).alias("r")).select("r.*")
     popular_only = _by_popular(users, k).join(friendships.withColumnRenamed("friend", "candidate"), ["user", "candidate"], "left_anti")
     best = Window.partitionBy("user").orderBy(F.desc("shared"), "candidate")
-    return (both.unionByName(popular_only).groupBy("user", "candidate").agg(F.max("shared").alias("shared"))
+    return (both.unionByName(popular_only).repartition(tasks, "user", "candidate").groupBy("user", "candidate").agg(F.max("shared").alias("shared"))
             .withColumn("pos", F.row_number().over(best)).filter(F.col("pos") <= k))

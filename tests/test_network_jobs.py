@@ -107,6 +107,20 @@ def test_ratings_solve_the_equations(spark):
         assert weakness == pytest.approx((conceded + 1) / (against + 1), rel=1e-4)
 
 
+def test_more_shared_friends_are_counted_in_more_tasks(spark, monkeypatch):
+    from ferrule.operators import recommendations
+
+    # made-up friendships: all of 12 users know user 0
+    seen, keep = {}, recommendations.materialize
+    monkeypatch.setattr(recommendations, "materialize",
+                        lambda df, label: (seen.update({label: int(spark.conf.get("spark.sql.shuffle.partitions"))}), keep(df, label))[1])
+    monkeypatch.setattr(recommendations, "MEETINGS_PER_TASK", 12, raising=False)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = recommendations.recommend_friends(spark.range(1, 13).selectExpr("0L AS a", "id AS b"), k=2)
+    assert sorted((r.user, r.candidate, r.shared) for r in found.collect())[:4] == [(1, 2, 1), (1, 3, 1), (2, 1, 1), (2, 3, 1)]
+    assert seen["recommendations"] == 13 and spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_triangles_of_named_vertices_are_listed_by_number(spark, monkeypatch):
     from ferrule.operators import graph
 
