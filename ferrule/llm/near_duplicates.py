@@ -9,15 +9,18 @@ on.  Whatever looks similar is then confirmed on the full shingle sets.
 
 A group of similar texts has a number of pairs that grows with its square.  So each node
 first names only pairs that connect its sets, and once these are confirmed it compares
-again what is not in one group yet.
+again what is not in one group yet.  That is done on the full sets right there, since a
+large group can have as many pairs with texts just outside it, none of them a link.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count
+from functools import partial
+from itertools import count, groupby
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ferrule.llm.tokens import mix, shingle_sets, sieve
 from ferrule.operators.forests import connected_components
+from ferrule.session import session_setting
 from ferrule.sources.tables import materialize, read_table
 
 TOKENS = 128
@@ -33,6 +37,8 @@ FIRST_LEVELS = 3
 SMALL_NODE = 2048
 TYPICAL_EVERY = 4
 LOOKS_SIMILAR = 0.15
+SHINGLES_PER_NODE = 1_000_000
+SETS_PER_BATCH = 256
 
 _SEEDS = np.random.Generator(np.random.PCG64(21)).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
 
@@ -194,8 +200,31 @@ def _pairs_between_groups(tokens: np.ndarray, groups: np.ndarray, least: int) ->
             yield at, other, int(same[other])
 
 
-def _compare_in_nodes(nodes: DataFrame, sets: DataFrame, pairs_of, least: int) -> DataFrame:
-    """Compare the sets of each small node (``node``, ``key``, ``root``) inside one task."""
+def _links_between_groups(percent: int, tokens: np.ndarray, groups: np.ndarray, least: int,
+                          shingles: pa.ListArray) -> Iterator[tuple[int, int, int]]:
+    """Pairs of different groups whose full sets are linked, one for each two groups that become one."""
+    groups, bounds = groups.copy(), np.concatenate([[0], np.cumsum(shingles.value_lengths().to_numpy())])
+    names, codes = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+    own = np.zeros(len(names), dtype=bool)
+    for at, pairs in groupby(_pairs_between_groups(tokens, groups, least), key=itemgetter(0)):
+        mine = codes[bounds[at]:bounds[at + 1]]
+        own[mine] = True
+        for _, other, same in pairs:
+            if groups[other] == groups[at]:
+                continue
+            theirs = codes[bounds[other]:bounds[other + 1]]
+            both = np.count_nonzero(own[theirs])
+            if both * 100 >= (len(mine) + len(theirs) - both) * percent:
+                groups[groups == groups[other]] = groups[at]
+                yield at, other, same
+        own[mine] = False
+
+
+def _compare_in_nodes(rows: DataFrame, pairs_of, least: int) -> DataFrame:
+    """Compare the sets of each small node inside one task.
+
+    ``rows`` has ``node``, ``key``, ``root`` and ``tokens``; ``pairs_of`` gets any further columns too.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["a", "b", "same"])
@@ -203,16 +232,27 @@ def _compare_in_nodes(nodes: DataFrame, sets: DataFrame, pairs_of, least: int) -
         for node in _by_node(batches):
             keys = node.column("key").to_pylist()
             tokens = node.column("tokens").flatten().to_numpy().reshape(-1, TOKENS)
-            found += [(keys[a], keys[b], same) for a, b, same in pairs_of(tokens, node.column("root").to_numpy(), least)]
+            found += [(keys[a], keys[b], same) for a, b, same in pairs_of(tokens, node.column("root").to_numpy(), least, *node.columns[4:])]
             if len(found) > 50_000:
                 yield out()
                 found.clear()
         if found:
             yield out()
-    rows = nodes.join(sets.select("key", "tokens"), "key").select("node", "key", "root", "tokens")
     return rows.repartition("node").sortWithinPartitions("node").mapInArrow(run, "a long, b long, same long")
 
 
+def _mixed_nodes(placed: DataFrame, shingles: DataFrame, most: int) -> DataFrame:
+    """The nodes of ``placed`` that hold several groups, without sets that look like no other.
+
+    A node of more than ``most`` shingles is cut into parts, and any two parts meet in a node of their own.
+    """
+    placed = placed.join(shingles.select("key", F.size("shingles").alias("size")), "key")
+    mixed = placed.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.sum("size") / most).alias("parts"))
+    part, other = F.pmod(F.xxhash64("key"), "parts"), F.col("other")
+    return (placed.join(mixed.filter("low <> high"), "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select(F.xxhash64("node", F.least(part, other), F.greatest(part, other)).alias("node"), "key", "root"))
+
+
 def _full_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,7 +294,10 @@ class _Groups:
 
     def join(self, pairs: DataFrame) -> None:
         """Confirm pairs on full sets and join the groups that they link."""
-        links = self.apart(materialize(_confirmed(pairs, self.shingles, self.threshold), "links"))
+        self.link(_confirmed(pairs, self.shingles, self.threshold))
+
+    def link(self, links: DataFrame) -> None:
+        links = self.apart(materialize(links, "links"))
         new = connected_components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
         if self.roots is None:
             self.roots = new
@@ -297,7 +340,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tre
         F.any_value("tokens").alias("tokens"), F.any_value("nodes").alias("nodes")), "sets")
     least = ceil((threshold - LOOKS_SIMILAR) * TOKENS)
     nodes, found = _nodes(sets, threshold, small_node)
-    spanning = _compare_in_nodes(nodes.withColumn("root", F.col("key")), sets, _spanning_pairs, least)
+    spanning = _compare_in_nodes(nodes.join(sets, "key").select("node", "key", F.col("key").alias("root"), "tokens"), _spanning_pairs, least)
     pairs = spanning if found is None else spanning.unionByName(found.filter(F.col("same") >= least))
     pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.col("same").cast("int").alias("same")).distinct(), "pairs")
 
@@ -311,9 +354,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tre
     groups.join(_best_pairs(groups.apart(pairs)))
     groups.join(groups.apart(pairs).select("a", "b"))
     placed = materialize(groups.root_of(nodes, "key", "root"), "placed-nodes")
-    mixed = placed.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("node")
-    others = _compare_in_nodes(placed.join(mixed, "node", "left_semi"), sets, _pairs_between_groups, least)
-    groups.join(others.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
+    mixed = materialize(_mixed_nodes(placed, shingles, SHINGLES_PER_NODE), "mixed-nodes")
+    full = mixed.join(shingles, "key").join(sets, "key").select("node", "key", "root", "tokens", "shingles")
+    # full sets are long rows, so few of them at a time go to Python
+    with session_setting(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(SETS_PER_BATCH)):
+        groups.link(_compare_in_nodes(full, partial(_links_between_groups, round(threshold * 100)), least).select("a", "b"))
 
     placed = groups.root_of(sets.select("key", "first_id"), "key", "root")
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
