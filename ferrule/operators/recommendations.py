friend_recommendations: send each meeting of two strangers through one shuffle

Symptom: The job shuffled 781 MB over 60,642 friend lists of 3 MB; most of it were pairs of strangers.
Evidence: 17.9 million pairs were shuffled to be counted, then 30.6 million in both directions to merge them with those who share popular friends, and 20.4 million again to rank them by user. What users know of popular friends was joined to the pairs, not to the far fewer friendships.
Fix: All rows about a user now go to one task, which counts them, drops friends and keeps the first five; users who meet very many are split by candidate. Popular friends are attached before the pairs are listed. Tasks are smaller, since each now holds both directions.
Effect: at 1 GB of input CPU 1623 -> 952 s, shuffle 9.43 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.82 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 9607 -> 5850 s, shuffle 68.92 -> 20.53 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.71 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1570 -> 956 s, shuffle 9.43 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.82 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -28,7 +28,7 @@ MOST_POPULAR = 32
 POPULAR_FRIENDS = 200
 QUERIES_PER_BLOCK = 10_000
 CANDIDATES_PER_BLOCK = 50_000
-MEETINGS_PER_TASK = 500_000
+MEETINGS_PER_TASK = 300_000
 
 
 def _with_popular_friends(friendships: DataFrame, most: int, least_friends: int) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +82,7 @@ def _by_popular(users: DataFrame, k: int) -> DataFrame:
     lists = found.withColumn("at", F.row_number().over(best)).filter(F.col("at") <= longest)
     return (knowing.join(lists, ["known", "own"])
             .filter((F.col("at") <= F.when(F.col("own") == 0, F.col("n_friends")).otherwise(0) + k + 1) & (F.col("user") != F.col("candidate")))
-            .select("user", "candidate", "shared"))
+            .select("user", "n_friends", "candidate", F.col("shared").cast("int").alias("popular")))
 
 
 def recommend_friends(pairs: DataFrame, k: int = 5, most_popular: int = MOST_POPULAR,
@@ -97,27 +97,38 @@ def recommend_friends(pairs: DataFrame, k: int = 5, most_popular: int = MOST_POP
     friendships = pairs.select(F.col("a").alias("user"), F.col("b").alias("friend")).unionByName(
         pairs.select(F.col("b").alias("user"), F.col("a").alias("friend")))
     users, popular = _with_popular_friends(friendships, most_popular, popular_friends)
-    met = users.join(popular.select(F.col("friend").alias("user")), "user", "left_anti").agg(F.sum(F.col("n_friends") * F.col("n_friends")))
+    others = users.join(popular.select(F.col("friend").alias("user")), "user", "left_anti")
+    met, widest = others.agg(F.sum(F.col("n_friends") * F.col("n_friends")), F.max("n_friends")).first()
     spark, setting = pairs.sparkSession, "spark.sql.shuffle.partitions"
-    tasks = max(int(spark.conf.get(setting)), ceil((met.first()[0] or 0) / MEETINGS_PER_TASK))
+    tasks = max(int(spark.conf.get(setting)), ceil((met or 0) / MEETINGS_PER_TASK))
     # pairs of strangers outnumber friendships by far, so more of them need more tasks, not larger ones
     with session_setting(spark, setting, str(tasks)):
-        return materialize(_first_strangers(pairs, friendships, users, popular, k, tasks), "recommendations")
-
-
-def _first_strangers(pairs: DataFrame, friendships: DataFrame, users: DataFrame, popular: DataFrame, k: int, tasks: int) -> DataFrame:
-    """The first ``k`` strangers of each user, with shared friends counted in ``tasks`` tasks."""
-    spokes = friendships.join(popular.select(F.col("friend").alias("user")), "user", "left_anti")
-    met = salted_inner_join(spokes.select("user", F.col("friend").alias("a")), spokes.select(F.col("user").alias("same"), F.col("friend").alias("b")),
-                            ["user"], ["same"]).filter("a < b").select("a", "b").repartition(tasks, "a", "b").groupBy("a", "b").agg(F.count("*").alias("others"))
-    knows = users.filter("known <> 0").select("user", "known")
-    met = (met.join(pairs, ["a", "b"], "left_anti")
-           .join(knows.select(F.col("user").alias("a"), F.col("known").alias("known_a")), "a", "left")
-           .join(knows.select(F.col("user").alias("b"), F.col("known").alias("known_b")), "b", "left")
-           .select("a", "b", (F.col("others") + F.coalesce(F.bit_count(F.col("known_a").bitwiseAND(F.col("known_b"))), F.lit(0))).alias("shared")))
-    both = met.select(F.explode(F.array(F.struct(F.col("a").alias("user"), F.col("b").alias("candidate"), "shared"),
-                                        F.struct(F.col("b").alias("user"), F.col("a").alias("candidate"), "shared"))).alias("r")).select("r.*")
-    popular_only = _by_popular(users, k).join(friendships.withColumnRenamed("friend", "candidate"), ["user", "candidate"], "left_anti")
+        return materialize(_first_strangers(friendships, users, popular, k, tasks, widest or 0), "recommendations")
+
+
+def _first_strangers(friendships: DataFrame, users: DataFrame, popular: DataFrame, k: int, tasks: int, widest: int) -> DataFrame:
+    """The first ``k`` strangers of each user, with shared friends counted in ``tasks`` tasks.
+
+    Whatever is known about a user and its candidates goes to one task, which counts them and
+    keeps the first ``k``, so that each meeting is shuffled once.  No friend but the popular has
+    more than ``widest`` friends; users who may meet more than ``MEETINGS_PER_TASK`` candidates
+    through such friends have them in several tasks.
+    """
+    links = materialize(friendships.join(users.select(F.col("user").alias("friend"), "n_friends", "known"), "friend"), "links")
+    spokes = links.join(popular.select(F.col("friend").alias("user")), "user", "left_anti")
+    met = (salted_inner_join(spokes.select("user", F.col("friend").alias("a"), "n_friends", F.col("known").alias("known_a")),
+                             spokes.select(F.col("user").alias("same"), F.col("friend").alias("b"), F.col("known").alias("known_b")), ["user"], ["same"])
+           .filter("a <> b").select(F.col("a").alias("user"), "n_friends", F.col("b").alias("candidate"), F.lit(1).alias("others"),
+                                    F.bit_count(F.col("known_a").bitwiseAND(F.col("known_b"))).alias("popular")))
+    popular_only = _by_popular(users, k).withColumn("others", F.lit(0))
+    # rows without a count mark candidates who are friends already
+    friends = links.select(F.col("friend").alias("user"), "n_friends", F.col("user").alias("candidate"),
+                           F.lit(None).cast("int").alias("others"), F.lit(None).cast("int").alias("popular"))
+    parts = F.ceil(F.col("n_friends") * (widest + 1) / MEETINGS_PER_TASK)
+    strangers = (met.unionByName(popular_only).unionByName(friends)
+                 .select("user", F.pmod(F.xxhash64("candidate"), parts).alias("part"), "candidate", "others", "popular")
+                 .repartition(tasks, "user", "part").groupBy("user", "part", "candidate")
+                 .agg((F.sum("others") + F.max("popular")).alias("shared"), F.count_if(F.col("others").isNull()).alias("marks"))
+                 .filter("marks = 0"))
     best = Window.partitionBy("user").orderBy(F.desc("shared"), "candidate")
-    return (both.unionByName(popular_only).repartition(tasks, "user", "candidate").groupBy("user", "candidate").agg(F.max("shared").alias("shared"))
-            .withColumn("pos", F.row_number().over(best)).filter(F.col("pos") <= k))
+    return strangers.select("user", "candidate", "shared", F.row_number().over(best).alias("pos")).filter(F.col("pos") <= k)

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferrule.operators.forests import chain_ends, connected_components
+from ferrule.operators.friends import mutual_pairs
 from ferrule.operators.ordering import lowest_running_sum
 from ferrule.operators.ratings import team_ratings
 from ferrule.operators.recommendations import recommend_friends
+from tests.test_plan_shapes import plan_text
 
 
 def test_long_chain_takes_few_rounds(spark, monkeypatch):
@@ -86,6 +88,43 @@ def test_a_hub_lists_no_pairs_of_its_friends(spark, monkeypatch):
     assert joined[0].count() <= 10_000
 
 
+def test_each_meeting_of_strangers_is_shuffled_once(spark, monkeypatch):
+    """After the join that lists them, meetings go to their user's task; only first candidates go on from there."""
+    from ferrule.operators import recommendations
+
+    plans, keep = {}, recommendations.materialize
+    monkeypatch.setattr(recommendations, "materialize", lambda df, label: (plans.update({label: plan_text(df, "simple")}), keep(df, label))[1])
+    recommend_friends(spark.range(1, 40).selectExpr("id AS a", "id + 1 AS b"))
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    lines = plans["recommendations"].splitlines()
+    at = next(i for i, line in enumerate(lines) if "Join" in line and "_rows_at" in line)
+    above, level = [], depth(lines[at])
+    for line in reversed(lines[:at]):
+        if depth(line) < level:
+            above, level = [*above, line.lstrip(" :+-").split(" ")[0]], depth(line)
+    assert above.count("Exchange") == 2
+    assert "WindowGroupLimit" in above[above.index("Exchange") + 1:len(above) - above[::-1].index("Exchange") - 1]
+
+
+def test_users_who_meet_many_are_counted_in_parts(spark, monkeypatch):
+    from ferrule.operators import recommendations
+
+    monkeypatch.setattr(recommendations, "MEETINGS_PER_TASK", 300)
+    draw = random.Random(3)
+    pairs = sorted({(0, v) for v in range(1, 90)} | {tuple(sorted(draw.sample(range(1, 90), 2))) for _ in range(150)})
+    for most_popular in (0, 1):
+        found = recommend_friends(spark.createDataFrame(pairs, "a long, b long"), 5, most_popular, 10)
+        assert sorted(tuple(r) for r in found.collect()) == sorted(_recommended(pairs, 5))
+
+
+def test_recommendations_from_odd_friend_lists(spark):
+    """Null lists and ids, own ids, repeats, split lists and friends who don't list the user back, all made up here."""
+    lists = [(1, [2, 2, None, 1]), (1, [3]), (1, None), (2, [1, 4]), (2, [1, 4]), (3, [1, 4]), (4, [2, 3, 5]), (5, []), (None, [1, 2]), (6, [1])]
+    found = recommend_friends(mutual_pairs(spark.createDataFrame(lists, "user_id long, friend_ids array<long>")))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 4, 2, 1), (2, 3, 2, 1), (3, 2, 2, 1), (4, 1, 2, 1)]
+    assert recommend_friends(mutual_pairs(spark.createDataFrame([], "user_id long, friend_ids array<long>"))).count() == 0
+
+
 def test_lowest_running_sum_takes_equal_times_together(spark):
     draw = random.Random(1)
     rows = [(draw.choice("aab"), draw.randrange(40), draw.choice((-2, -1, 1, 2))) for _ in range(300)] + [("c", 1, -1), ("c", 1, 1)]
