@@ -88,13 +88,14 @@ def test_a_hub_lists_no_pairs_of_its_friends(spark, monkeypatch):
     assert joined[0].count() <= 10_000
 
 
-def test_each_meeting_of_strangers_is_shuffled_once(spark, monkeypatch):
+@pytest.mark.parametrize("popular_friends", [200, 1])
+def test_each_meeting_of_strangers_is_shuffled_once(spark, monkeypatch, popular_friends):
     """After the join that lists them, meetings go to their user's task; only first candidates go on from there."""
     from ferrule.operators import recommendations
 
     plans, keep = {}, recommendations.materialize
     monkeypatch.setattr(recommendations, "materialize", lambda df, label: (plans.update({label: plan_text(df, "simple")}), keep(df, label))[1])
-    recommend_friends(spark.range(1, 40).selectExpr("id AS a", "id + 1 AS b"))
+    recommend_friends(spark.range(1, 40).selectExpr("id AS a", "id + 1 AS b"), popular_friends=popular_friends)
     depth = lambda line: len(line) - len(line.lstrip(" :+-"))
     lines = plans["recommendations"].splitlines()
     at = next(i for i, line in enumerate(lines) if "Join" in line and "_rows_at" in line)
